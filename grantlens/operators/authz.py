@@ -243,10 +243,17 @@ def deny_reason_counts(requests: DataFrame) -> DataFrame:
     return totals.select(stack.alias("s")).select("s.reason", "s.requests")
 
 
+def minute_of(ts: str) -> Column:
+    """The calendar minute of a timestamp_ntz, independent of the session time zone."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                F.lit(0))
+
+
 def bulk_rate_limit_breaches(decided: DataFrame, limit: int = BULK_LIMIT_PER_MINUTE) -> DataFrame:
     """(subject, calendar minute) with more than ``limit`` allowed bulk requests."""
     return (decided.where(F.col("allow") & truthy(F.col("environment.is_bulk")))
             .groupBy(F.col("subject.user_id").alias("user_id"),
-                     F.date_trunc("minute", "requested_at").alias("minute"))
+                     minute_of("requested_at").alias("minute"))
             .agg(F.count(F.lit(1)).alias("requests"))
             .where(F.col("requests") > limit))
