@@ -53,9 +53,18 @@ APPROVAL_REF_FIELD = "environment.approval_ticket_id"
 BULK_LIMIT_PER_MINUTE = 60
 DEFAULT_POLICY_ID = "DEFAULT_DENY"
 
-ROLE = F.col("subject.role")
-TYPE = F.col("resource.type")
-ACTION = F.col("action")
+
+
+def _role() -> Column:
+    return F.col("subject.role")
+
+
+def _type() -> Column:
+    return F.col("resource.type")
+
+
+def _action() -> Column:
+    return F.col("action")
 
 
 def _is(c: Column, *values: str) -> Column:
@@ -99,27 +108,27 @@ def request_context(requests: DataFrame) -> DataFrame:
 def request_risk() -> Column:
     """Policy risk 0..12; a term over a null value counts 0."""
     return (F.lit(RISK_OFF_HOURS) * as_int(request_off_hours())
-            + F.lit(RISK_EXPORT) * as_int(ACTION == "export")
+            + F.lit(RISK_EXPORT) * as_int(_action() == "export")
             + F.lit(RISK_HIGH_SENSITIVITY) * as_int(F.col("resource.sensitivity") == "High")
-            + F.lit(RISK_RESOURCE) * as_int(TYPE.isin(*RISKY_RESOURCES))
-            + F.lit(RISK_ACTION) * as_int(ACTION.isin(*RISKY_ACTIONS))).cast("int")
+            + F.lit(RISK_RESOURCE) * as_int(_type().isin(*RISKY_RESOURCES))
+            + F.lit(RISK_ACTION) * as_int(_action().isin(*RISKY_ACTIONS))).cast("int")
 
 
 def deny_rules() -> list[tuple[str, Column]]:
     """(code, fires) for each deny rule, in rule order."""
-    export_mr = _is(ACTION, "export") & _is(TYPE, "MedicalRecord")
+    export_mr = _is(_action(), "export") & _is(_type(), "MedicalRecord")
     emergency = truthy(F.col("environment.emergency_mode"))
     approved = truthy(F.col("environment.export_approved"))
     return list(zip(DENY_CODES, [
-        _is(ROLE, "Receptionist") & _is(TYPE, *CORE, "DischargeSummary"),
-        _is(ROLE, "Cashier") & _is(TYPE, *CORE),
-        _is(ROLE, "HR") & _is(TYPE, *CORE, *BILLING),
-        _is(ROLE, "ITAdmin") & _is(TYPE, *CORE, "PatientProfile"),
-        _is(ACTION, "delete") & _is(TYPE, *CORE, "PatientProfile"),
+        _is(_role(), "Receptionist") & _is(_type(), *CORE, "DischargeSummary"),
+        _is(_role(), "Cashier") & _is(_type(), *CORE),
+        _is(_role(), "HR") & _is(_type(), *CORE, *BILLING),
+        _is(_role(), "ITAdmin") & _is(_type(), *CORE, "PatientProfile"),
+        _is(_action(), "delete") & _is(_type(), *CORE, "PatientProfile"),
         export_mr & ~emergency & ~approved,
-        export_mr & emergency & ~_is(ROLE, "SecurityAdmin"),
-        _is(ROLE, *BRANCH_BOUND_ROLES) & ~same_branch(),
-        _is(ACTION, "approve") & _is(TYPE, *SOD_APPROVAL_TYPES)
+        export_mr & emergency & ~_is(_role(), "SecurityAdmin"),
+        _is(_role(), *BRANCH_BOUND_ROLES) & ~same_branch(),
+        _is(_action(), "approve") & _is(_type(), *SOD_APPROVAL_TYPES)
         & _eq(F.col("resource.created_by"), F.col("subject.user_id")),
     ]))
 
@@ -132,16 +141,16 @@ def deny_reasons() -> Column:
 
 def abac_ok() -> Column:
     """True when some resource-family attribute condition admits the request."""
-    doctor, nurse = _is(ROLE, "Doctor"), _is(ROLE, "Nurse")
-    hr, manager = _is(ROLE, "HR"), _is(ROLE, "Manager")
+    doctor, nurse = _is(_role(), "Doctor"), _is(_role(), "Nurse")
+    hr, manager = _is(_role(), "HR"), _is(_role(), "Manager")
     assigned, branch, dept = patient_assigned(), same_branch(), same_department()
     return (
-        (_is(TYPE, *CORE, "DischargeSummary") & ((doctor & assigned) | (nurse & assigned & dept)))
-        | (_is(TYPE, *SAME_BRANCH_TYPES) & branch)
-        | (_is(TYPE, "StaffProfile", "WorkSchedule") & branch & (hr | (manager & dept)))
-        | (_is(TYPE, "TrainingRecord") & branch & hr)
-        | (_is(TYPE, "MedicalReport") & (branch | doctor | (manager & dept)))
-        | (_is(TYPE, *ADMIN_TYPES) & _is(ROLE, "ITAdmin", "SecurityAdmin"))
+        (_is(_type(), *CORE, "DischargeSummary") & ((doctor & assigned) | (nurse & assigned & dept)))
+        | (_is(_type(), *SAME_BRANCH_TYPES) & branch)
+        | (_is(_type(), "StaffProfile", "WorkSchedule") & branch & (hr | (manager & dept)))
+        | (_is(_type(), "TrainingRecord") & branch & hr)
+        | (_is(_type(), "MedicalReport") & (branch | doctor | (manager & dept)))
+        | (_is(_type(), *ADMIN_TYPES) & _is(_role(), "ITAdmin", "SecurityAdmin"))
     )
 
 
@@ -151,8 +160,8 @@ def with_rbac(requests: DataFrame, matrix: DataFrame) -> DataFrame:
         matrix.select(F.col("role").alias("__role"), F.col("resource_type").alias("__type"),
                       F.col("action").alias("__action")).distinct(),
         MAX_CATALOG_ROWS, "role matrix")
-    cond = ((ROLE == marked["__role"]) & (TYPE == marked["__type"])
-            & (ACTION == marked["__action"]))
+    cond = ((_role() == marked["__role"]) & (_type() == marked["__type"])
+            & (_action() == marked["__action"]))
     return (requests.join(marked, cond, "left")
             .withColumn("rbac", F.col("__role").isNotNull())
             .drop("__role", "__type", "__action"))
@@ -178,10 +187,10 @@ def obligation_structs() -> Column:
 
     items = [
         F.when(request_off_hours(), ob("step_up_mfa", "off_hours")),
-        F.when(_is(TYPE, "PatientProfile") & ~_is(ROLE, "Receptionist"),
+        F.when(_is(_type(), "PatientProfile") & ~_is(_role(), "Receptionist"),
                ob("mask_fields", "privacy_minimization", fields=MASKED_FIELDS)),
-        F.when(_is(ACTION, *RISKY_ACTIONS), ob("log_high_risk", "high_risk_action")),
-        F.when(_is(ACTION, "export"), ob("require_approval_ref", field=APPROVAL_REF_FIELD)),
+        F.when(_is(_action(), *RISKY_ACTIONS), ob("log_high_risk", "high_risk_action")),
+        F.when(_is(_action(), "export"), ob("require_approval_ref", field=APPROVAL_REF_FIELD)),
         F.when(truthy(F.col("environment.is_bulk")),
                ob("rate_limit", "bulk_access_control", limit=BULK_LIMIT_PER_MINUTE)),
     ]
@@ -201,7 +210,7 @@ def decide(requests: DataFrame, matrix: DataFrame, explain_denials: bool = True)
            .withColumn("deny_reasons", reasons)
            .withColumn("allow", F.col("rbac") & F.col("abac") & (F.size("deny_reasons") == 0))
            .withColumn("policy_id", F.when(
-               F.col("allow"), F.concat_ws("_", F.lit("ALLOW"), ROLE, TYPE, ACTION))
+               F.col("allow"), F.concat_ws("_", F.lit("ALLOW"), _role(), _type(), _action()))
                .otherwise(F.lit(DEFAULT_POLICY_ID)))
            .withColumn("obligations", F.when(F.col("allow"), obligation_structs())
                        .otherwise(F.array().cast(OBLIGATIONS_TYPE)))

@@ -48,12 +48,13 @@ def _condition(big: DataFrame, small: DataFrame, pairs: Sequence[tuple[str, str]
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left",
                 max_rows: int = MAX_BROADCAST_ROWS, salts: int = DEFAULT_SALTS,
-                null_safe: bool = False) -> DataFrame:
+                null_safe: bool = False, known_rows: int | None = None) -> DataFrame:
     """Join a large table to a lookup table on equal key columns.
 
     Output columns: all of ``big`` then the non-key columns of ``small``.
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.  With
-    ``null_safe`` null keys match each other.
+    ``null_safe`` null keys match each other.  ``known_rows`` is the lookup
+    side's row count when the caller already knows it (skips the check).
     """
     keys = list(on)
     renamed = {k: f"__lk_{i}" for i, k in enumerate(keys)}
@@ -62,7 +63,9 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
         side = side.withColumnRenamed(k, r)
     pairs = [(k, renamed[k]) for k in keys]
     payload = [c for c in side.columns if c not in renamed.values()]
-    if row_count_at_most(small, max_rows):
+    small_enough = (known_rows <= max_rows) if known_rows is not None else \
+        row_count_at_most(small, max_rows)
+    if small_enough:
         joined = big.join(F.broadcast(side), _condition(big, side, pairs, null_safe), how)
     else:
         salt = "__salt"

@@ -40,6 +40,12 @@ TEST_PERCENT = 20
 DEFAULT_TREES = 100
 #: MLlib's largest allowed depth; deep enough to act as no limit here.
 MAX_DEPTH = 30
+#: Forests applied together in one scoring projection.
+SCORE_CHUNK = 8
+#: Distinct profiles scored per task.
+PROFILES_PER_TASK = 20_000
+#: Memory for the per-level node statistics of a forest fit (fewer passes per level).
+FIT_MEMORY_MB = 1024
 
 
 def split_train_test(accounts: DataFrame, seed: int = DEFAULT_SEED,
@@ -101,33 +107,37 @@ class PermissionRecommender:
     stats: list[tuple[str, int, int, bool]] = field(default_factory=list)
 
     # -- persistence ---------------------------------------------------------
-    def save(self, path: str) -> None:
+    def save(self, path: str, parallelism: int = 16) -> None:
         """Save encoder, forests and the label manifest under one folder."""
         spark = SparkSession.getActiveSession()
         self.encoder.write().overwrite().save(f"{path}/encoder")
-        entries = []
+        entries, jobs = [], []
         for i, lab in enumerate(self.labels):
             entry = {"label": lab, "constant": self.constants.get(lab), "forest": None}
             if lab in self.forests:
-                sub = f"forests/{i:05d}"
-                self.forests[lab].write().overwrite().save(f"{path}/{sub}")
-                entry["forest"] = sub
+                entry["forest"] = f"forests/{i:05d}"
+                jobs.append((self.forests[lab], f"{path}/{entry['forest']}"))
             entries.append(json.dumps(entry))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(lambda job: job[0].write().overwrite().save(job[1]), jobs))
         spark.createDataFrame([(e,) for e in entries], "entry string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/labels")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PermissionRecommender":
+    def load(cls, spark: SparkSession, path: str, parallelism: int = 16) -> "PermissionRecommender":
         encoder = PipelineModel.load(f"{path}/encoder")
         # The manifest is bounded metadata: one small line per label.
         entries = [json.loads(r["value"]) for r in spark.read.text(f"{path}/labels").collect()]
         entries.sort(key=lambda e: e["label"].encode("utf-8"))
         model = cls(encoder=encoder, labels=[e["label"] for e in entries])
+        with_forest = [e for e in entries if e["forest"]]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            forests = list(pool.map(
+                lambda e: RandomForestClassificationModel.load(f"{path}/{e['forest']}"), with_forest))
+        for e, forest in zip(with_forest, forests):
+            model.forests[e["label"]] = forest
         for e in entries:
-            if e["forest"]:
-                model.forests[e["label"]] = RandomForestClassificationModel.load(
-                    f"{path}/{e['forest']}")
-            else:
+            if not e["forest"]:
                 model.constants[e["label"]] = float(e["constant"])
         return model
 
@@ -136,25 +146,39 @@ class PermissionRecommender:
         """(key..., label, confidence) for every profile row and every label."""
         keys = [key] if isinstance(key, str) else list(key)
         distinct = profiles.select(*FEATURE_FIELDS).distinct()
-        enc = encode(self.encoder, distinct)
-        prob_cols = []
-        for i, lab in enumerate(self.labels):
-            if lab in self.forests:
-                m = self.forests[lab].copy()
-                m.setProbabilityCol(f"__p{i}").setRawPredictionCol("").setPredictionCol("")
-                m.setFeaturesCol("features")
-                enc = m.transform(enc)
-                prob_cols.append(vector_to_array(F.col(f"__p{i}"))[1])
-            else:
-                prob_cols.append(F.lit(self.constants[lab]))
-        names = F.array(*[F.lit(x) for x in self.labels])
-        per_profile = enc.select(*FEATURE_FIELDS, F.arrays_zip(
-            names.alias("label"), F.array(*prob_cols).alias("confidence")).alias("s"))
+        enc = encode(self.encoder, distinct).cache()
+        n_profiles = enc.count()
+        # Few distinct profiles need few tasks: each task applies whole forests.
+        wanted = max(1, n_profiles // PROFILES_PER_TASK + 1)
+        if enc.rdd.getNumPartitions() > wanted:
+            enc = enc.coalesce(wanted)
+        # Forests are applied in chunks: each chunk chains a few forests in one
+        # projection, so a task carries only that chunk's forests and the plan
+        # stays small; the chunks are then stacked.
+        chunks = []
+        for start in range(0, len(self.labels), SCORE_CHUNK):
+            part = enc
+            pairs = []
+            for i in range(start, min(start + SCORE_CHUNK, len(self.labels))):
+                lab = self.labels[i]
+                if lab in self.forests:
+                    m = self.forests[lab].copy()
+                    m.setProbabilityCol(f"__p{i}").setRawPredictionCol("").setPredictionCol("")
+                    m.setFeaturesCol("features")
+                    part = m.transform(part)
+                    p1 = vector_to_array(F.col(f"__p{i}"))[1]
+                else:
+                    p1 = F.lit(self.constants[lab])
+                pairs.append(F.struct(F.lit(lab).alias("label"), p1.cast("double").alias("confidence")))
+            chunks.append(part.select(*FEATURE_FIELDS, F.explode(F.array(*pairs)).alias("s"))
+                          .select(*FEATURE_FIELDS, "s.label", "s.confidence"))
+        per_profile = chunks[0]
+        for c in chunks[1:]:
+            per_profile = per_profile.union(c)
         joined = lookup_join(profiles.select(*keys, *FEATURE_FIELDS), per_profile,
-                             list(FEATURE_FIELDS), how="inner", null_safe=True)
-        return (joined.select(*keys, F.explode("s").alias("e"))
-                .select(*keys, F.col("e.label").alias("label"),
-                        F.col("e.confidence").cast("double").alias("confidence")))
+                             list(FEATURE_FIELDS), how="inner", null_safe=True,
+                             known_rows=n_profiles * len(self.labels))
+        return joined.select(*keys, "label", F.col("confidence").cast("double").alias("confidence"))
 
     def feature_importance(self) -> list[tuple[str, str, float]]:
         names = encoder_feature_names(self.encoder)
@@ -166,18 +190,18 @@ class PermissionRecommender:
         return out
 
 
-def training_frame(profiles: DataFrame, label_sets: DataFrame, labels: list[str]) -> DataFrame:
-    """Profiles with one 0/1 double column per label (``__y<i>``)."""
-    joined = profiles.join(label_sets, "user_id", "left").withColumn(
+def training_frame(encoded: DataFrame, label_sets: DataFrame, labels: list[str]) -> DataFrame:
+    """Encoded profiles (``features``) with one 0/1 double column per label (``__y<i>``)."""
+    joined = encoded.join(label_sets, "user_id", "left").withColumn(
         "labels", F.coalesce("labels", F.array().cast("array<string>")))
-    return joined.select(*FEATURE_FIELDS, *[
+    return joined.select("features", *[
         F.array_contains("labels", F.lit(lab)).cast("double").alias(f"__y{i}")
         for i, lab in enumerate(labels)])
 
 
 def fit_recommender(train_profiles: DataFrame, label_sets: DataFrame, labels: list[str],
                     num_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
-                    parallelism: int = 8) -> PermissionRecommender:
+                    parallelism: int = 16) -> PermissionRecommender:
     """Fit the encoder and one forest per non-constant label on the training profiles."""
     encoder = build_encoder().fit(train_profiles)
     table = training_frame(encode(encoder, train_profiles), label_sets, labels)
@@ -199,7 +223,8 @@ def fit_recommender(train_profiles: DataFrame, label_sets: DataFrame, labels: li
     def fit_one(item: tuple[int, str]) -> tuple[str, RandomForestClassificationModel]:
         i, lab = item
         rf = RandomForestClassifier(featuresCol="features", labelCol=f"__y{i}", numTrees=num_trees,
-                                    maxDepth=MAX_DEPTH, featureSubsetStrategy="sqrt", seed=seed)
+                                    maxDepth=MAX_DEPTH, featureSubsetStrategy="sqrt", seed=seed,
+                                    maxMemoryInMB=FIT_MEMORY_MB)
         return lab, rf.fit(table)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -32,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "grantlens",
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.driver.memory"] = "8g"
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)

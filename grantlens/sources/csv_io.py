@@ -9,16 +9,17 @@ from grantlens.sources.tables import SCHEMAS
 
 #: Text layout of timestamps in CSV files (microseconds, no zone).
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# RFC 4180 quoting; white space is data, never trimmed.  Nulls are written
+# as empty unquoted fields and empty strings as "".
 _CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "escape": '"',
-    "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On reading, only an unquoted empty field is null, so "" stays an empty string.
+_READ_OPTIONS = {"multiLine": "true", "nullValue": "\u0000"}
 
 
 def scan_csv(spark: SparkSession, path: str, table: str | T.StructType) -> DataFrame:
@@ -27,7 +28,7 @@ def scan_csv(spark: SparkSession, path: str, table: str | T.StructType) -> DataF
     Columns are matched by header name, so column order in the file does not matter.
     """
     schema = SCHEMAS[table] if isinstance(table, str) else table
-    return (spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false")
+    return (spark.read.options(**_CSV_OPTIONS, **_READ_OPTIONS).option("enforceSchema", "false")
             .schema(schema).csv(path))
 
 
