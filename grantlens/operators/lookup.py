@@ -20,9 +20,33 @@ MAX_BROADCAST_ROWS = 1_000_000
 DEFAULT_SALTS = 32
 
 
+_CHECKED: dict[tuple, bool] = {}
+_MAX_REMEMBERED = 10_000
+
+
+def _plan_key(df: DataFrame, max_rows: int) -> tuple | None:
+    try:
+        plan_hash = df._jdf.queryExecution().analyzed().semanticHash()
+        return (plan_hash, tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        return None
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
+
+    The answer is remembered per query plan and input files, so the small
+    dimension tables that many jobs join are checked once per session.
+    """
+    key = _plan_key(df, max_rows)
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    result = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        if len(_CHECKED) >= _MAX_REMEMBERED:
+            _CHECKED.clear()
+        _CHECKED[key] = result
+    return result
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
