@@ -332,9 +332,11 @@ WITH ev AS (SELECT * FROM audit_trail QUALIFY row_number() OVER (PARTITION BY id
 p AS (SELECT id, user_id, "timestamp",
              max("timestamp") OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
       FROM ev)
-SELECT id, user_id, "timestamp",
-       CAST(floor(epoch_us(prior) / 1e6 - epoch_us("timestamp") / 1e6) AS BIGINT) AS lag_seconds
-FROM p WHERE "timestamp" IS NOT NULL AND epoch_us(prior) - epoch_us("timestamp") > 3600000000::BIGINT"""
+SELECT * FROM (
+  SELECT id, user_id, "timestamp",
+         CAST(floor((epoch_us(prior) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lag_seconds
+  FROM p WHERE "timestamp" IS NOT NULL)
+WHERE lag_seconds > 3600"""
 
 
 def daily_access_activity(spark: SparkSession, base: str) -> DataFrame:
