@@ -9,8 +9,10 @@ label that every or no training account holds is stored as a constant and
 no forest is fitted for it.  Forests are fitted concurrently from a small
 thread pool over one cached training table, so Spark overlaps their jobs.
 
-Scoring encodes the distinct profiles only (profiles repeat heavily), runs
-all forests in one pass over them, and joins the scores back by profile.
+Training accounts that share an encoded profile are fitted as one weighted
+row per outcome, and scoring encodes the distinct profiles only (profiles
+repeat heavily), applies the forests in chunks and joins the scores back by
+profile.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,17 +204,29 @@ def training_frame(encoded: DataFrame, label_sets: DataFrame, labels: list[str])
 def fit_recommender(train_profiles: DataFrame, label_sets: DataFrame, labels: list[str],
                     num_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
                     parallelism: int = 16) -> PermissionRecommender:
-    """Fit the encoder and one forest per non-constant label on the training profiles."""
+    """Fit the encoder and one forest per non-constant label on the training profiles.
+
+    Training accounts with the same encoded profile are fitted as one weighted
+    row per outcome (holders and non-holders of the label), so each forest
+    sees one row per distinct (profile, outcome) instead of one per account.
+    """
     encoder = build_encoder().fit(train_profiles)
     table = training_frame(encode(encoder, train_profiles), label_sets, labels)
-    table = table.select("features", *[f"__y{i}" for i in range(len(labels))]).cache()
-    sums = table.agg(F.count(F.lit(1)).alias("n"),
-                     *[F.sum(f"__y{i}").alias(f"s{i}") for i in range(len(labels))]).first()
-    n = int(sums["n"])
+    ys = [f"__y{i}" for i in range(len(labels))]
+    grouped = (table.groupBy(vector_to_array("features").alias("f"))
+               .agg(F.count(F.lit(1)).cast("double").alias("n"),
+                    *[F.sum(y).alias(y) for y in ys]))
+    grouped = grouped.select(array_to_vector("f").alias("features"), "n", *ys).cache()
+    n_profiles = grouped.count()
+    wanted = max(1, n_profiles // PROFILES_PER_TASK + 1)
+    if grouped.rdd.getNumPartitions() > wanted:
+        grouped = grouped.coalesce(wanted)
+    sums = grouped.agg(F.sum("n").alias("n"), *[F.sum(y).alias(y) for y in ys]).first()
+    n = int(sums["n"] or 0)
     model = PermissionRecommender(encoder=encoder, labels=list(labels))
     to_fit = []
     for i, lab in enumerate(labels):
-        pos = int(sums[f"s{i}"] or 0)
+        pos = int(sums[ys[i]] or 0)
         constant = pos == 0 or pos == n
         model.stats.append((lab, n, pos, constant))
         if constant:
@@ -222,13 +236,20 @@ def fit_recommender(train_profiles: DataFrame, label_sets: DataFrame, labels: li
 
     def fit_one(item: tuple[int, str]) -> tuple[str, RandomForestClassificationModel]:
         i, lab = item
-        rf = RandomForestClassifier(featuresCol="features", labelCol=f"__y{i}", numTrees=num_trees,
-                                    maxDepth=MAX_DEPTH, featureSubsetStrategy="sqrt", seed=seed,
+        k = F.col(ys[i])
+        rows = (grouped.select("features", F.explode(F.array(
+                    F.struct(F.lit(1.0).alias("y"), k.alias("w")),
+                    F.struct(F.lit(0.0).alias("y"), (F.col("n") - k).alias("w")))).alias("r"))
+                .where(F.col("r.w") > 0)
+                .select("features", F.col("r.y").alias("y"), F.col("r.w").alias("w")))
+        rf = RandomForestClassifier(featuresCol="features", labelCol="y", weightCol="w",
+                                    numTrees=num_trees, maxDepth=MAX_DEPTH,
+                                    featureSubsetStrategy="sqrt", seed=seed,
                                     maxMemoryInMB=FIT_MEMORY_MB)
-        return lab, rf.fit(table)
+        return lab, rf.fit(rows)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for lab, forest in pool.map(fit_one, to_fit):
             model.forests[lab] = forest
-    table.unpersist()
+    grouped.unpersist()
     return model
