@@ -28,9 +28,8 @@ def users_with_role(staff_accounts: DataFrame, staff_roles: DataFrame) -> DataFr
 
 def actor_roles(staff_accounts: DataFrame, staff_roles: DataFrame) -> DataFrame:
     """One row per account user_id with the role name of its highest-id account."""
-    latest = (staff_accounts.groupBy("user_id")
-              .agg(F.max(F.struct("id", "role_id")).alias("a"))
-              .select("user_id", F.col("a.role_id").alias("role_id")))
+    latest = (staff_accounts.where(F.col("user_id").isNotNull())
+              .groupBy("user_id").agg(F.max_by("role_id", "id").alias("role_id")))
     roles = bounded_broadcast(role_names(staff_roles), MAX_CATALOG_ROWS)
     return latest.join(roles, "role_id", "left").select("user_id", "role")
 

@@ -40,11 +40,17 @@ DEFAULT_LOOKBACK_DAYS = 90
 
 
 def distinct_events(audit: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per audit id (rows sharing an id are copies), with ``columns``."""
+    """One row per audit id, with ``columns``.
+
+    Rows that share an id are identical copies of one delivery, so a plain
+    distinct over the projected columns keeps one row per id.  It runs as a
+    hash aggregation with map-side de-duplication before the shuffle (a
+    keep-first on the id alone would need a sort-based aggregation).
+    """
     cols = columns or audit.columns
     if "id" not in cols:
         cols = ["id", *cols]
-    return audit.select(*cols).dropDuplicates(["id"])
+    return audit.select(*cols).distinct()
 
 
 def usual_resources(spark: SparkSession, mapping: dict[str, list[str]] | None = None) -> DataFrame:

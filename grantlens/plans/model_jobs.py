@@ -55,6 +55,22 @@ def fitted_model(spark: SparkSession, base: str, num_trees: int = md.DEFAULT_TRE
         return _MODELS[key]
 
 
+_TEST_SCORES: dict[tuple, DataFrame] = {}
+
+
+def test_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of the hold-out accounts, computed once per model and checkpointed."""
+    key = (id(spark.sparkContext), base)
+    with _LOCK:
+        cached = _TEST_SCORES.get(key)
+    if cached is None:
+        t = Tables(spark, base)
+        cached = fitted_model(spark, base).score(_test_profiles(t), "user_id").checkpoint()
+        with _LOCK:
+            _TEST_SCORES[key] = cached
+    return cached
+
+
 def split_train_test(spark: SparkSession, base: str) -> DataFrame:
     """Repeatable hold-out split of accounts, about 20% test."""
     accounts = Tables(spark, base).staff_accounts.select("user_id").distinct()
@@ -99,8 +115,7 @@ def _test_profiles(t: Tables) -> DataFrame:
 
 def score_permissions(spark: SparkSession, base: str) -> DataFrame:
     """Probability of every label for every hold-out account."""
-    t = Tables(spark, base)
-    return fitted_model(spark, base).score(_test_profiles(t), "user_id")
+    return test_scores(spark, base)
 
 
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +127,7 @@ def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     other = spark.newSession()
     reloaded = md.PermissionRecommender.load(other, path)
     test = _test_profiles(t)
-    before = model.score(test, "user_id").withColumnRenamed("confidence", "before")
+    before = test_scores(spark, base).withColumnRenamed("confidence", "before")
     after = reloaded.score(test, "user_id").withColumnRenamed("confidence", "after")
     return before.join(after, ["user_id", "label"], "full_outer").select(
         "user_id", "label", "before", "after")
@@ -137,7 +152,7 @@ def evaluate_recommender(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     model = fitted_model(spark, base)
     test = _test_profiles(t)
-    scores = model.score(test, "user_id")
+    scores = test_scores(spark, base)
     predicted = scores.where(F.col("confidence") > rc.PREDICT_THRESHOLD).select("user_id", "label")
     held = g.held_labels(t.staff_accounts, t.role_perm_links, t.extra_grants, t.perm_catalog)
     truth = held.join(test.select("user_id"), "user_id", "left_semi").where(

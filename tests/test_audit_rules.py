@@ -111,3 +111,13 @@ def test_approximations_are_close(spark, small_dir):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] + 1e-9 for k in exact)
     q = audit_reports.approx_daily_event_quantiles(spark, small_dir)
     assert q.where(~((F.col("p50") <= F.col("p90")) & (F.col("p90") <= F.col("p99")))).count() == 0
+
+
+def test_actor_role_comes_from_highest_account_id(spark):
+    from grantlens.operators.accounts import actor_roles
+    accounts = spark.createDataFrame(
+        [(1, "U1", 11), (2, "U1", None), (3, "U2", 12), (4, "U2", 11), (5, "U3", 99)],
+        "id long, user_id string, role_id long")
+    roles = spark.createDataFrame([(11, "Doctor"), (12, "Nurse")], "id long, name string")
+    got = {r["user_id"]: r["role"] for r in actor_roles(accounts, roles).collect()}
+    assert got == {"U1": None, "U2": "Doctor", "U3": None}
