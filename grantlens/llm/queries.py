@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlens.llm.near_duplicates import near_duplicate_groups
+from grantlens.llm.repeated_passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -14,3 +16,9 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, 85% overlap."""
     return near_duplicate_groups(spark, _table(spark, base, "documents"), shingle=3, percent=85)
+
+
+def repeated_passage_report(spark: SparkSession, base: str) -> DataFrame:
+    """Words kept of every document once 13-word passages of earlier ones are removed."""
+    return remove_repeated_passages(spark, _table(spark, base, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
