@@ -24,8 +24,11 @@ from grantlens.llm.groups import connected_groups
 from grantlens.llm.words import mix, shingle_sets, slices, split_words
 from grantlens.plans.common import write_table
 
-#: Signature places in a band.
-BAND_ROWS = 4
+#: Signature places in a band.  Many places keep documents that merely share a
+#: common passage out of each other's buckets.
+BAND_ROWS = 8
+#: Text bytes sketched at once; short texts need a permutation for each shingle.
+SLICE = 1 << 19
 #: Highest chance that a pair right at the similarity bound shares no band.
 MISS_CHANCE = 1e-6
 
@@ -82,7 +85,7 @@ def _sketches(shingle: int, bands: int):
     salt = np.arange(1, BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             sets = shingle_sets(split_words(batch.column("text"), lower=True), shingle)
             sizes = np.array([len(s) for s in sets])
             places = super_min_hash(sets, bands * BAND_ROWS).reshape(-1, bands, BAND_ROWS)
@@ -146,10 +149,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_column: str =
     copy_links = write_table(spark, filled.join(copies, ["set_a", "set_b"])
                              .where("id <> first").select("id", "first").distinct(), "copies")
     singles = filled.join(copy_links, "id", "left_anti")
-    keyed = singles.select("id", F.posexplode("bands").alias("band", "key"))
+    keyed = singles.select("id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     leaders = keyed.groupBy("band", "key").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z")
     members = write_table(spark, keyed.join(leaders.drop("z"), ["band", "key"])
-                          .select("band", "key", "a", "id"), "buckets")
+                          .select("band", "key", "a", "id", "n_shingles"), "buckets")
 
     pairs = members.where("a <> id").select("a", F.col("id").alias("b")).distinct()
     candidates = members.select("id").distinct()
@@ -163,14 +166,17 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_column: str =
     links = write_table(spark, confirm(pairs), "confirmed")
     groups = connected_groups(spark, links)
     placed = members.join(groups, members.id == groups.node, "left").select(
-        "band", "key", "id", F.coalesce("component", "id").alias("part"))
+        "band", "key", "id", "n_shingles", F.coalesce("component", "id").alias("part"))
     sizes = placed.groupBy("band", "key", "part").count()
     mixed = (sizes.groupBy("band", "key").agg(F.max_by("part", F.struct("count", "part")).alias("main"),
                                               F.count("*").alias("parts")).where("parts > 1"))
     open_buckets = write_table(spark, placed.join(mixed.drop("parts"), ["band", "key"]), "open_buckets")
     outside = open_buckets.where("part <> main").select("band", "key", F.col("id").alias("x"),
+                                                        F.col("n_shingles").alias("x_size"),
                                                         F.col("part").alias("x_part"))
-    rest = (outside.join(open_buckets, ["band", "key"]).where("part <> x_part")
+    near = (F.col("part") != F.col("x_part")) & (
+        100 * F.least("n_shingles", "x_size") >= percent * F.greatest("n_shingles", "x_size"))
+    rest = (outside.join(open_buckets, ["band", "key"]).where(near)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     more = write_table(spark, confirm(rest), "confirmed")

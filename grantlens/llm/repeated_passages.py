@@ -19,7 +19,7 @@ from grantlens.llm.words import mix, slices, split_words, window_hashes, window_
 
 #: Text bytes hashed at once.  Windows that repeat inside such a slice are
 #: settled there, so a passage in a third of all documents is sent once a slice.
-SLICE = 16 << 20
+SLICE = 4 << 20
 #: Shards for each shuffle partition; a task holds one shard at a time.
 SHARDS_PER_PARTITION = 8
 #: Words of the run whose smallest hash chooses a window's shard.

@@ -83,7 +83,9 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     end = np.flatnonzero(inside & right) + 1
     power, inverse = _power_tables(n)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _VALUES)[data] * power, out=total[1:])
+    weighted = (_LOWER_VALUES if lower else _VALUES)[data]
+    weighted *= power
+    np.cumsum(weighted, out=total[1:])
     value = (total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64)
     return Words(data, start, end, np.searchsorted(start, bounds), mix(value))
 
