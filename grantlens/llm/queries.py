@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm.near_duplicates import near_duplicate_groups
+from grantlens.llm.packing import pack_documents
+from grantlens.llm.quality import quality_verdicts
 from grantlens.llm.repeated_passages import remove_repeated_passages
 
 
@@ -22,3 +26,13 @@ def repeated_passage_report(spark: SparkSession, base: str) -> DataFrame:
     """Words kept of every document once 13-word passages of earlier ones are removed."""
     return remove_repeated_passages(spark, _table(spark, base, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Basic counts, distances from the languages and verdict of every document."""
+    return quality_verdicts(spark, _table(spark, base, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    return pack_documents(spark, _table(spark, base, "documents"), os.environ["TOKENIZER_DIR"])
