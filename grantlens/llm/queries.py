@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.llm.language_model import score_documents
 from grantlens.llm.near_duplicates import near_duplicate_groups
 from grantlens.llm.packing import pack_documents
 from grantlens.llm.quality import quality_verdicts
@@ -36,3 +37,8 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
     return pack_documents(spark, _table(spark, base, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under a model trained on four fifths of them."""
+    return score_documents(spark, _table(spark, base, "documents"))
