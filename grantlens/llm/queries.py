@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm.language_model import score_documents
+from grantlens.llm.mixing import mix_sources
 from grantlens.llm.near_duplicates import near_duplicate_groups
 from grantlens.llm.packing import pack_documents
+from grantlens.llm.personal_data import KINDS, find_personal_data
 from grantlens.llm.quality import quality_verdicts
 from grantlens.llm.repeated_passages import remove_repeated_passages
 
@@ -42,3 +44,20 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of every document under a model trained on four fifths of them."""
     return score_documents(spark, _table(spark, base, "documents"))
+
+
+def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
+    """Personal values of every document, and the terms that would disclose them."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
+    return find_personal_data(spark, _table(spark, base, "documents")).select(
+        "doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def source_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """Copies of every document in a mix that repeats no source more than four times."""
+    return mix_sources(spark, _table(spark, base, "documents"))

@@ -136,3 +136,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
         for a, b in zip(at[:-1], at[1:], strict=True):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of the ``text`` column, lower-cased, with their counts in a large slice."""
+    for large in slices(batches, "text", 3 * SLICE_BYTES):
+        found = [split_words(b.column("text"), lower=True).hash for b in slices(iter([large]), "text")]
+        words, n = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
