@@ -14,6 +14,8 @@ from grantlens.llm.packing import pack_documents
 from grantlens.llm.personal_data import KINDS, find_personal_data
 from grantlens.llm.quality import quality_verdicts
 from grantlens.llm.repeated_passages import remove_repeated_passages
+from grantlens.llm.web_archives import archive_folder, read_archives, write_archives
+from grantlens.plans.common import write_table
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,3 +63,10 @@ def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """Copies of every document in a mix that repeats no source more than four times."""
     return mix_sources(spark, _table(spark, base, "documents"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as read back from the web archives that hold it."""
+    paths = write_table(spark, write_archives(
+        spark, _table(spark, base, "pages"), archive_folder(spark)), "archive_paths")
+    return read_archives(spark, paths).drop("payload", "url")
