@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grantlens.llm.language_model import score_documents
 from grantlens.llm.mixing import mix_sources
 from grantlens.llm.near_duplicates import near_duplicate_groups
+from grantlens.llm.nearest import nearest_vectors
 from grantlens.llm.packing import pack_documents
 from grantlens.llm.personal_data import KINDS, find_personal_data
 from grantlens.llm.quality import quality_verdicts
@@ -70,3 +71,8 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     paths = write_table(spark, write_archives(
         spark, _table(spark, base, "pages"), archive_folder(spark)), "archive_paths")
     return read_archives(spark, paths).drop("payload", "url")
+
+
+def nearest_vector_report(spark: SparkSession, base: str) -> DataFrame:
+    """Ten nearest vectors of every hundredth vector."""
+    return nearest_vectors(spark, _table(spark, base, "embeddings"))
