@@ -12,6 +12,7 @@ from grantlens.llm.mixing import mix_sources
 from grantlens.llm.near_duplicates import near_duplicate_groups
 from grantlens.llm.nearest import nearest_vectors
 from grantlens.llm.packing import pack_documents
+from grantlens.llm.page_text import extract_page_text
 from grantlens.llm.personal_data import KINDS, find_personal_data
 from grantlens.llm.quality import quality_verdicts
 from grantlens.llm.repeated_passages import remove_repeated_passages
@@ -76,3 +77,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vector_report(spark: SparkSession, base: str) -> DataFrame:
     """Ten nearest vectors of every hundredth vector."""
     return nearest_vectors(spark, _table(spark, base, "embeddings"))
+
+
+def page_text_report(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return extract_page_text(spark, _table(spark, base, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
