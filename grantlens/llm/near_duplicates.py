@@ -54,7 +54,7 @@ def super_min_hash(sets: list[np.ndarray], places: int) -> np.ndarray:
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = None
     for step in range(places):
-        draw = mix(seed + np.uint64(step + 1) * np.uint64(0x9E3779B97F4A7C15))
+        draw = mix(seed + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2 ** 64))
         pick = step + (mix(draw) % np.uint64(places - step)).astype(np.int64)
         value = (np.uint64(step) << _LEVEL) | (draw >> np.uint64(8))
         if order is None:
