@@ -20,7 +20,7 @@ from pyspark.sql import Window
 from grantlens.functions.expressions import (as_int, failed, label, off_hours, succeeded,
                                              whole_seconds_between)
 from grantlens.operators.grants import MAX_CATALOG_ROWS
-from grantlens.operators.lookup import lookup_join, require_bounded
+from grantlens.operators.lookup import bounded_broadcast, lookup_join
 
 #: Usual resources of each role: access outside this list is unexpected.
 #: Roles not listed (Manager, ITAdmin, SecurityAdmin, ...) have no usual resource.
@@ -67,8 +67,8 @@ def audit_with_role(events: DataFrame, actors: DataFrame) -> DataFrame:
 
 def flag_unexpected_resource(events: DataFrame, baseline: DataFrame) -> DataFrame:
     """Add ``unexpected``: (role, resource_type) outside the baseline; null role counts."""
-    marked = require_bounded(baseline.select("role", "resource_type").distinct()
-                             .withColumn("__usual", F.lit(True)), MAX_CATALOG_ROWS, "baseline")
+    marked = bounded_broadcast(baseline.select("role", "resource_type").distinct()
+                             .withColumn("__usual", F.lit(True)), MAX_CATALOG_ROWS)
     return (events.join(marked, ["role", "resource_type"], "left")
             .withColumn("unexpected", F.col("__usual").isNull()).drop("__usual"))
 
@@ -179,9 +179,14 @@ def lookback_cutoff(as_of: datetime | None, lookback_days: int) -> datetime:
     return (as_of or datetime.now()) - timedelta(days=lookback_days)
 
 
+def plain_time(moment: datetime) -> Column:
+    """A zone-free literal: comparisons don't depend on the session's time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def recent_allowed(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Successful events at or after the cutoff (no upper bound); nulls never kept."""
-    return events.where(succeeded("allowed") & (F.col("timestamp") >= F.lit(cutoff)))
+    return events.where(succeeded("allowed") & (F.col("timestamp") >= plain_time(cutoff)))
 
 
 def recent_allowed_events(audit: DataFrame, cutoff: datetime) -> DataFrame:
@@ -245,7 +250,7 @@ def lookback_sweep(grants: DataFrame, last_use: DataFrame, as_of: datetime,
     joined = grants.select("user_id", "label").join(last_use, ["user_id", "label"], "left")
     aggs = [F.count(F.lit(1)).alias("total_grants")]
     for i, days in enumerate(lookbacks):
-        cutoff = F.lit(lookback_cutoff(as_of, days))
+        cutoff = plain_time(lookback_cutoff(as_of, days))
         aggs.append(F.count_if(F.col("last_use").isNull() | (F.col("last_use") < cutoff))
                     .alias(f"u{i}"))
     totals = joined.agg(*aggs)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.expressions import as_int, off_hours, truthy
 from grantlens.operators.grants import MAX_CATALOG_ROWS
-from grantlens.operators.lookup import require_bounded
+from grantlens.operators.lookup import bounded_broadcast
 
 # Resource families named by the rules.
 CORE = ("MedicalRecord", "ClinicalNote", "VitalSigns", "Prescription", "LabResult",
@@ -156,10 +156,10 @@ def abac_ok() -> Column:
 
 def with_rbac(requests: DataFrame, matrix: DataFrame) -> DataFrame:
     """Add ``rbac``: (role, resource type, action) is in the matrix (exact text)."""
-    marked = require_bounded(
+    marked = bounded_broadcast(
         matrix.select(F.col("role").alias("__role"), F.col("resource_type").alias("__type"),
                       F.col("action").alias("__action")).distinct(),
-        MAX_CATALOG_ROWS, "role matrix")
+        MAX_CATALOG_ROWS)
     cond = ((_role() == marked["__role"]) & (_type() == marked["__type"])
             & (_action() == marked["__action"]))
     return (requests.join(marked, cond, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from grantlens.functions.expressions import label
-from grantlens.operators.lookup import bounded_broadcast, lookup_join, require_bounded
+from grantlens.operators.lookup import bounded_broadcast, lookup_join
 
 #: Bound on the rows of the role matrix and of the permission catalogue.
 MAX_CATALOG_ROWS = 100_000
@@ -57,8 +57,7 @@ def role_grants(staff_accounts: DataFrame, role_perm_links: DataFrame,
 
     Columns: user_id, permission_id, resource_type, action, scope.
     """
-    links = require_bounded(role_links(role_perm_links, perm_catalog), MAX_CATALOG_ROWS,
-                            "role matrix")
+    links = bounded_broadcast(role_links(role_perm_links, perm_catalog), MAX_CATALOG_ROWS)
     return (staff_accounts.select("user_id", "role_id")
             .join(links, "role_id")
             .select("user_id", "permission_id", "resource_type", "action", "scope"))
@@ -153,7 +152,7 @@ def label_vocabulary(staff_accounts: DataFrame, role_perm_links: DataFrame,
 
 def vocabulary_list(vocabulary: DataFrame) -> list[str]:
     """The vocabulary as a Python list (bounded metadata), in position order."""
-    rows = require_bounded(vocabulary.select("label"), MAX_CATALOG_ROWS, "vocabulary").collect()
+    rows = vocabulary.select("label").collect()
     return sorted((r["label"] for r in rows), key=lambda s: s.encode("utf-8"))
 
 
@@ -192,10 +191,9 @@ def ungranted_permissions(staff_roles: DataFrame, role_perm_links: DataFrame,
     catalogue is gathered into one array that each role row expands.
     """
     cat = catalog_entries(perm_catalog).select("permission_id", "label")
-    cat_array = require_bounded(
-        cat.agg(F.collect_list(F.struct("permission_id", "label")).alias("entries")),
-        1, "catalogue array")
-    require_bounded(cat, MAX_CATALOG_ROWS, "catalogue")
+    cat_array = bounded_broadcast(
+        cat.agg(F.collect_list(F.struct("permission_id")).alias("entries")),
+        1)
     roles = staff_roles.select(F.col("id").alias("role_id"), F.col("name").alias("role"))
     pairs = (roles.join(cat_array, how="cross")
              .select("role_id", "role", F.explode("entries").alias("e"))
@@ -218,9 +216,9 @@ def role_permission_sets(staff_roles: DataFrame, role_perm_links: DataFrame) ->
 def user_permission_sets(staff_accounts: DataFrame, role_perm_links: DataFrame,
                          extra_grants: DataFrame) -> DataFrame:
     """Per account id: its role's permission ids united with its own, unchecked."""
-    role_sets = require_bounded(
+    role_sets = bounded_broadcast(
         role_perm_links.groupBy("role_id").agg(F.collect_set("permission_id").alias("r")),
-        MAX_CATALOG_ROWS, "role sets")
+        MAX_CATALOG_ROWS)
     own = extra_grants.groupBy(F.col("user_id").alias("id")).agg(
         F.collect_set("permission_id").alias("x"))
     empty = F.array().cast("array<bigint>")

@@ -1,8 +1,9 @@
-"""Size-checked broadcast joins with a skew-proof fallback.
+"""Joins with lookup tables.
 
-A lookup side is broadcast only after its row count is checked against a
-bound.  Beyond the bound the join becomes a salted shuffle join: the large
-side spreads each key over ``salts`` buckets and the lookup side is copied
+A source table is broadcast only after its row count is checked against a
+bound.  Derived lookups are never computed just to be counted: adaptive
+execution chooses their join.  A salted shuffle join is there for sides known to
+be large: the large side spreads each key over ``salts`` buckets and the lookup side is copied
 once per bucket, so a hot key (one actor with a third of all events) is split
 over many tasks instead of landing in one.
 """
@@ -22,14 +23,22 @@ DEFAULT_SALTS = 32
 
 _CHECKED: dict[tuple, bool] = {}
 _MAX_REMEMBERED = 10_000
+_MOST_FILES = 16
 
 
 def _plan_key(df: DataFrame, max_rows: int) -> tuple | None:
-    try:
-        plan_hash = df._jdf.queryExecution().analyzed().semanticHash()
-        return (plan_hash, tuple(sorted(df.inputFiles())), max_rows)
-    except Exception:
+    """The plan and the state of its files; None if there are too many files to look at."""
+    files = df.inputFiles()
+    if len(files) > _MOST_FILES:
         return None
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        state.append((name, status.getLen(), status.getModificationTime()))
+    return df._jdf.queryExecution().analyzed().semanticHash(), tuple(state), max_rows
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -54,13 +63,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-def require_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast a side whose size the algorithm relies on; fail if it is not bounded."""
-    if not row_count_at_most(df, max_rows):
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return F.broadcast(df)
-
-
 def _condition(big: DataFrame, small: DataFrame, pairs: Sequence[tuple[str, str]],
                null_safe: bool) -> Column:
     cond = None
@@ -78,7 +80,9 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     Output columns: all of ``big`` then the non-key columns of ``small``.
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.  With
     ``null_safe`` null keys match each other.  ``known_rows`` is the lookup
-    side's row count when the caller already knows it (skips the check).
+    side's row count when the caller already knows it; it is then broadcast up to
+    ``max_rows``.  Otherwise Spark picks the join from the sizes it meets at run time
+    and splits hot keys.  ``max_rows=0`` asks for the salted join.
     """
     keys = list(on)
     renamed = {k: f"__lk_{i}" for i, k in enumerate(keys)}
@@ -87,10 +91,8 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
         side = side.withColumnRenamed(k, r)
     pairs = [(k, renamed[k]) for k in keys]
     payload = [c for c in side.columns if c not in renamed.values()]
-    small_enough = (known_rows <= max_rows) if known_rows is not None else \
-        row_count_at_most(small, max_rows)
-    if small_enough:
-        joined = big.join(F.broadcast(side), _condition(big, side, pairs, null_safe), how)
+    if max_rows and (known_rows is None or known_rows <= max_rows):
+        joined = big.join(side if known_rows is None else F.broadcast(side), _condition(big, side, pairs, null_safe), how)
     else:
         salt = "__salt"
         big_s = big.withColumn(salt, F.pmod(F.xxhash64(*[big[c] for c in big.columns]),

@@ -20,6 +20,7 @@ from grantlens.operators import recommend as rc
 from grantlens.operators.lookup import bounded_broadcast
 from grantlens.plans.common import write_table
 from grantlens.session import new_table_path
+from grantlens.sources.csv_io import CSV_OPTIONS
 from grantlens.sources.profiles import parse_profile_documents, valid_new_user_profiles, valid_transfers
 from grantlens.sources.tables import Tables
 
@@ -186,8 +187,8 @@ def export_holdout_csv(spark: SparkSession, base: str) -> DataFrame:
         F.array_contains("labels", F.lit(lab)).cast("int").alias(lab) for lab in labels])
     ordered = wide.repartitionByRange("user_id").sortWithinPartitions("user_id").checkpoint()
     out = new_table_path(spark, "holdout")
-    ordered.select(*feature_cols[1:]).write.option("header", True).csv(f"{out}/features")
-    ordered.select(*labels).write.option("header", True).csv(f"{out}/labels")
+    ordered.select(*feature_cols[1:]).write.options(**CSV_OPTIONS).csv(f"{out}/features")
+    ordered.select(*labels).write.options(**CSV_OPTIONS).csv(f"{out}/labels")
     return ordered.select(*feature_cols, "n_labels")
 
 

@@ -13,7 +13,7 @@ from grantlens.operators import accounts as acc
 from grantlens.operators import audit as au
 from grantlens.operators import grants as g
 from grantlens.plans.common import REVIEW_AS_OF, REVIEW_LOOKBACK_DAYS
-from grantlens.session import new_table_path
+from grantlens.session import dataset_path
 from grantlens.sources.tables import Tables
 from grantlens.streaming import jobs
 
@@ -22,20 +22,20 @@ def audit_anomaly_stream(spark: SparkSession, base: str) -> DataFrame:
     """Anomalies (risk >= 3) emitted continuously from the audit stream."""
     t = Tables(spark, base)
     actors = acc.actor_roles(t.staff_accounts, t.staff_roles)
-    return jobs.audit_anomaly_stream(spark, base, actors, new_table_path(spark, "anomaly_stream"),
-                                     new_table_path(spark, "checkpoints/anomaly_stream"))
+    return jobs.audit_anomaly_stream(spark, base, actors, dataset_path(spark, "anomaly_stream", base),
+                                     dataset_path(spark, "checkpoints/anomaly_stream", base))
 
 
 def access_decision_stream(spark: SparkSession, base: str) -> DataFrame:
     """Access decisions written continuously as requests arrive."""
     t = Tables(spark, base)
     matrix = g.role_matrix(t.staff_roles, t.role_perm_links, t.perm_catalog)
-    return jobs.access_decision_stream(spark, base, matrix, new_table_path(spark, "decision_stream"),
-                                       new_table_path(spark, "checkpoints/decision_stream"))
+    return jobs.access_decision_stream(spark, base, matrix, dataset_path(spark, "decision_stream", base),
+                                       dataset_path(spark, "checkpoints/decision_stream", base))
 
 
 def usage_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-actor, per-label usage counts kept as streaming state."""
     cutoff = au.lookback_cutoff(REVIEW_AS_OF, REVIEW_LOOKBACK_DAYS)
-    return jobs.usage_counts_stream(spark, base, cutoff, new_table_path(spark, "usage_stream"),
-                                    new_table_path(spark, "checkpoints/usage_stream"))
+    return jobs.usage_counts_stream(spark, base, cutoff, dataset_path(spark, "usage_stream", base),
+                                    dataset_path(spark, "checkpoints/usage_stream", base))

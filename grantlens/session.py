@@ -8,6 +8,7 @@ fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -76,6 +77,17 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}/{uuid.uuid4().hex}"
 
 
+def dataset_path(spark: SparkSession, name: str, base: str) -> str:
+    """The lasting path of what a job keeps about the tables in ``base``.
+
+    It is the same in every run and session that share ``spark.checkpoint.dir``,
+    so a job that was stopped goes on from there.
+    """
+    shared = shared_dir(spark)
+    kept = spark.conf.get("spark.checkpoint.dir", None) or shared
+    return f"{kept.rstrip('/')}/datasets/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}/{name}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local tools can open the path."""
     if path.startswith("file:"):

@@ -11,7 +11,7 @@ from grantlens.sources.tables import SCHEMAS
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # RFC 4180 quoting; white space is data, never trimmed.  Nulls are written
 # as empty unquoted fields and empty strings as "".
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "escape": '"',
@@ -28,11 +28,14 @@ def scan_csv(spark: SparkSession, path: str, table: str | T.StructType) -> DataF
     Columns are matched by header name, so column order in the file does not matter.
     """
     schema = SCHEMAS[table] if isinstance(table, str) else table
-    return (spark.read.options(**_CSV_OPTIONS, **_READ_OPTIONS).option("enforceSchema", "false")
-            .schema(schema).csv(path))
+    kinds = {field.name: field.dataType for field in schema}
+    names = spark.read.options(**CSV_OPTIONS, **_READ_OPTIONS).csv(path).columns
+    found = T.StructType([T.StructField(name, kinds.get(name, T.StringType())) for name in names])
+    return (spark.read.options(**CSV_OPTIONS, **_READ_OPTIONS).option("enforceSchema", "false")
+            .schema(found).csv(path).select(*[f"`{name}`" for name in kinds]))
 
 
 def write_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as headered CSV (no index column) and return the rows read back."""
-    df.write.options(**_CSV_OPTIONS).mode("errorifexists").csv(path)
+    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
     return scan_csv(spark, path, df.schema)

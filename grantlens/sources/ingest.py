@@ -44,6 +44,9 @@ def append_new_events(spark: SparkSession, batch: DataFrame, target: str) -> Non
     events = audit_events(batch).dropDuplicates(["id"])
     if table_exists(spark, target):
         stored = spark.read.schema(events.schema).parquet(target).select("event_date", "id")
+        # Name the days so that only their folders are read.
+        days = [r["event_date"] for r in events.select("event_date").distinct().collect()]
+        stored = stored.where(F.col("event_date").isin(days) | F.col("event_date").isNull())
         events = events.join(
             stored, events["event_date"].eqNullSafe(stored["event_date"])
             & (events["id"] == stored["id"]), "left_anti")
@@ -57,18 +60,16 @@ def read_events(spark: SparkSession, target: str) -> DataFrame:
 
 
 def ingest_audit_files(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
-                       file_glob: str = "audit_trail*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load every audit file in ``landing_dir`` not yet ingested, then return the table.
+    """Load every audit file, or folder of files, not yet ingested; return the table.
 
     Runs until the files present at start are processed (available-now
     trigger); ``checkpoint`` records progress so a stopped run resumes.
     """
-    reader = (spark.readStream.schema(SCHEMAS["audit_trail"])
-              .option("pathGlobFilter", file_glob))
+    reader = spark.readStream.schema(SCHEMAS["audit_trail"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
+    stream = reader.parquet(f"{landing_dir}/audit_trail*.parquet")
     query = (stream.writeStream
              .foreachBatch(lambda df, _epoch: append_new_events(spark, df, target))
              .option("checkpointLocation", checkpoint)

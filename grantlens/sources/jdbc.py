@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from grantlens.sources.tables import SCHEMAS
 
@@ -20,15 +20,17 @@ SNAPSHOT_TABLES = {
 def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
               partition_column: str | None = None, num_partitions: int = 16) -> DataFrame:
     """Read one table; with a partition column, in parallel ranges between its bounds."""
-    reader = spark.read.format("jdbc").option("url", url).options(**properties)
+    def reader() -> DataFrameReader:
+        return spark.read.format("jdbc").option("url", url).options(**properties)
+
     if partition_column is None:
-        return reader.option("dbtable", table).load()
-    bounds = (reader.option("query", f"SELECT MIN({partition_column}) AS lo, "
+        return reader().option("dbtable", table).load()
+    bounds = (reader().option("query", f"SELECT MIN({partition_column}) AS lo, "
                                      f"MAX({partition_column}) AS hi FROM {table}")
               .load().first())
     if bounds is None or bounds["lo"] is None:
-        return reader.option("dbtable", table).load()
-    return (reader.option("dbtable", table)
+        return reader().option("dbtable", table).load()
+    return (reader().option("dbtable", table)
             .option("partitionColumn", partition_column)
             .option("lowerBound", int(bounds["lo"])).option("upperBound", int(bounds["hi"]) + 1)
             .option("numPartitions", num_partitions).load())

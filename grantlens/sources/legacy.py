@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.expressions import label, license_flag, license_text
 from grantlens.operators.accounts import fill_profile_defaults
-from grantlens.operators.grants import MAX_CATALOG_ROWS, permission_id_by_label
+from grantlens.operators.grants import MAX_CATALOG_ROWS
 from grantlens.operators.lookup import bounded_broadcast
 
 #: Accepted event-time text: date, space or 'T', time, optional 1-6 fraction digits.
-LEGACY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+LEGACY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse_legacy_time(text: str = "timestamp"):
@@ -39,11 +39,12 @@ def legacy_staff_profiles(legacy_staff: DataFrame) -> DataFrame:
 
 def legacy_grants_labelled(legacy_grants: DataFrame, perm_catalog: DataFrame) -> DataFrame:
     """Distinct (user_id, resource_type, action) grants with label and catalogue id."""
-    ids = bounded_broadcast(permission_id_by_label(perm_catalog), MAX_CATALOG_ROWS)
+    ids = bounded_broadcast(perm_catalog.groupBy("resource_type", "action").agg(
+        F.min("id").alias("permission_id")), MAX_CATALOG_ROWS)
     return (legacy_grants.where(F.col("resource_type").isNotNull() & F.col("action").isNotNull())
             .select("user_id", "resource_type", "action").distinct()
             .withColumn("label", label())
-            .join(ids, "label", "left")
+            .join(ids, ["resource_type", "action"], "left")
             .select("user_id", "resource_type", "action", "label", "permission_id"))
 
 

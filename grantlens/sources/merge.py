@@ -19,8 +19,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Parquet table is stored at ``path``."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+    """Whether a Parquet table holds data at ``path``, with or without day folders.
+
+    Data files count, not the success marker: a write may stop between the two.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, files)) for files in ("part-*", "*=*/part-*"))
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> DataFrame:

@@ -54,8 +54,10 @@ def parse_profile_documents(requests: DataFrame) -> DataFrame:
     valid, so transfers can be filtered without regrouping by request.
     """
     doc = F.from_json("payload", _DOC_DDL,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = requests.select("request_id", "kind", doc.alias("d"))
+                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
+    # Text after the document makes the array around it invalid or longer.
+    alone = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
+    parsed = requests.select("request_id", "kind", F.when(alone, doc).alias("d"))
     ok_json = F.col("d").isNotNull() & F.col(f"d.{_CORRUPT}").isNull()
     is_new = (F.col("kind") == "new_user") & ok_json
     is_transfer = ((F.col("kind") == "job_transfer") & ok_json

@@ -13,18 +13,14 @@ from grantlens.operators import authz as z
 from grantlens.sources.merge import table_exists
 from grantlens.sources.tables import SCHEMAS
 
-#: How late an event may arrive (relative to the latest event time seen) and
-#: still be counted by the windowed and de-duplicating stream operators.
-DEFAULT_LATENESS = "3 days"
-
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table landing in ``landing_dir``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream one table landing in ``landing_dir``, as Parquet files or folders of them."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir}/{table}*.parquet")
 
 
 def append_new_by_key(spark: SparkSession, batch: DataFrame, target: str, key: str,
@@ -91,23 +87,19 @@ def access_decision_stream(spark: SparkSession, landing_dir: str, matrix: DataFr
 
 
 def usage_counts_stream(spark: SparkSession, landing_dir: str, cutoff: datetime,
-                        target: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
+                        target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-(user_id, label) successful usage counts as streaming state.
 
-    Repeated deliveries are dropped within the lateness allowance (copies
-    share the event time), then counts are kept in the state store and each
+    Repeated deliveries are dropped by id, however late they or other events
+    arrive; the ids seen stay in the state store.  Then counts are kept in the state store and each
     micro-batch rewrites ``target`` with the current counts.
     """
     events = read_stream(spark, landing_dir, "audit_trail", max_files_per_trigger)
-    uses = (events.where(succeeded("allowed") & (F.col("timestamp") >= F.lit(cutoff)))
-            .select("id", "user_id", label().alias("label"),
-                    # Watermarks need a session-zone timestamp; the cast keeps the
-                    # order of event times, which is all the watermark uses.
-                    F.col("timestamp").cast("timestamp").alias("ts"))
+    uses = (events.where(succeeded("allowed") & (F.col("timestamp") >= au.plain_time(cutoff)))
+            .select("id", "user_id", label().alias("label"))
             .where(F.col("user_id").isNotNull() & F.col("label").isNotNull())
-            .withWatermark("ts", lateness)
-            .dropDuplicatesWithinWatermark(["id"]))
+            .dropDuplicates(["id"]))
     counts = uses.groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("usage_count"))
 
     def sink(df: DataFrame, _epoch: int) -> None:

@@ -91,3 +91,10 @@ def test_role_mining_recovers_groups(spark):
     assert len({out[f"b{i}"]["candidate"] for i in range(20)}) == 1
     assert out["a1"]["candidate"] != out["b1"]["candidate"]
     assert out["a1"]["labels"] == ["r1", "r2", "r3"]
+
+
+def test_role_mining_keeps_accounts_unlike_any_role(spark):
+    held = spark.createDataFrame([(f"u{i}", "common") for i in range(5)] + [("odd", "rare")],
+                                 "user_id string, label string")
+    rows = {r.user_id: r for r in mine_roles(held, k=1).collect()}
+    assert len(rows) == 6 and rows["odd"].candidate is None and rows["odd"].similarity == 0

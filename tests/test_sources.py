@@ -88,3 +88,17 @@ def test_audit_ingestion_resumes_without_loss_or_repeats(spark, scratch, odd_dir
     ids = [r["id"] for r in again.select("id").collect()]
     assert len(ids) == len(set(ids)) == audit.select("id").distinct().count()
     assert out.count() == again.count()
+
+
+def test_csv_columns_may_come_in_any_order(spark, scratch):
+    with open(f"{scratch}/links.csv", "w") as out:
+        out.write("permission_id,role_id\n7,1\n")
+    row = csv_io.scan_csv(spark, f"{scratch}/links.csv", "role_perm_links").first()
+    assert (row.role_id, row.permission_id) == (1, 7)
+
+
+def test_text_that_is_not_json_is_unparsed(spark):
+    # Made-up, deliberately broken documents.
+    rows = [(1, "new_user", '{"role": "HR"}'), (2, "new_user", "{'role': 'HR'}"), (3, "new_user", '{"role": "HR"} x')]
+    got = profiles.parse_profile_documents(spark.createDataFrame(rows, "request_id long, kind string, payload string"))
+    assert {r.request_id: r.side for r in got.collect()} == {1: "new", 2: "unparsed", 3: "unparsed"}

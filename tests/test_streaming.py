@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantlens.operators import accounts as acc
 from grantlens.operators import audit as au
 from grantlens.operators import grants as g
-from grantlens.plans import audit_reports, authz_reports
+from grantlens.plans import account_jobs, audit_reports, authz_reports, stream_jobs
 from grantlens.sources.tables import Tables
 from grantlens.streaming import jobs
 
@@ -57,3 +57,31 @@ def test_usage_counts_stream_matches_batch(spark, scratch, small_dir):
     out = jobs.usage_counts_stream(spark, small_dir, cutoff, f"{scratch}/usage", f"{scratch}/ck")
     want = au.usage_counts(au.recent_allowed_events(Tables(spark, small_dir).audit_trail, cutoff))
     assert sorted(out.collect()) == sorted(want.collect())
+
+
+def test_stored_jobs_read_folders_and_resume(spark, scratch, small_dir):
+    base = f"{scratch}/tables"
+    shutil.copytree(small_dir, base, ignore=shutil.ignore_patterns("audit_trail*"))
+    audit = Tables(spark, small_dir).audit_trail
+    audit.where("id < 1500").repartition(3).write.parquet(f"{base}/audit_trail.parquet")
+    first = account_jobs.ingest_audit_trail(spark, base).count()
+    assert first == audit.where("id < 1500").select("id").distinct().count()
+    stream_jobs.usage_counts_stream(spark, base)
+    stream_jobs.audit_anomaly_stream(spark, base)
+    audit.where("id >= 1400").write.mode("append").parquet(f"{base}/audit_trail.parquet")
+    events = account_jobs.ingest_audit_trail(spark, base)
+    assert events.count() == events.select("id").distinct().count() == audit.select("id").distinct().count()
+    assert sorted(stream_jobs.audit_anomaly_stream(spark, base).collect()) == sorted(
+        audit_reports.detect_anomalies(spark, small_dir).collect())
+    assert sorted(stream_jobs.usage_counts_stream(spark, base).collect()) == sorted(
+        audit_reports.usage_counts(spark, small_dir).collect())
+
+
+def test_cutoff_ignores_the_session_zone(spark, small_dir):
+    audit, cutoff = Tables(spark, small_dir).audit_trail, datetime(2025, 12, 2)
+    zone, counts = spark.conf.get("spark.sql.session.timeZone"), []
+    for name in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        counts.append(au.recent_allowed_events(audit, cutoff).count())
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert counts[0] == counts[1]
