@@ -187,12 +187,12 @@ def ungranted_permissions(staff_roles: DataFrame, role_perm_links: DataFrame,
                           perm_catalog: DataFrame) -> DataFrame:
     """For each role, the catalogue permissions it does not hold.
 
-    Both sides are fixed dimension tables, checked to be bounded; the
+    Both sides are fixed dimension tables; the
     catalogue is gathered into one array that each role row expands.
     """
     cat = catalog_entries(perm_catalog).select("permission_id", "label")
     cat_array = bounded_broadcast(
-        cat.agg(F.collect_list(F.struct("permission_id")).alias("entries")),
+        cat.agg(F.collect_list(F.struct("permission_id", "label")).alias("entries")),
         1)
     roles = staff_roles.select(F.col("id").alias("role_id"), F.col("name").alias("role"))
     pairs = (roles.join(cat_array, how="cross")
