@@ -20,9 +20,9 @@ from pyspark.sql.window import Window
 from grantlens.plans.common import write_table
 
 #: Neighbours in the graph, and vectors that a query keeps in view.
-DEGREE, VIEW = 20, 80
+DEGREE, VIEW = 32, 120
 #: Random divisions into blocks, vectors in a block, and rounds of descent.
-DIVISIONS, BLOCK, ROUNDS = 6, 2048, 5
+DIVISIONS, BLOCK, ROUNDS = 12, 2048, 3
 #: Expansions of a query before the search must have come to rest.
 MOST_HOPS = 64
 
@@ -98,9 +98,9 @@ def neighbour_graph(spark: SparkSession, nodes: DataFrame, dimension: int) -> Da
     draw = np.random.default_rng(5)
     planes = max(0, int(np.log2(max(nodes.count(), 1) / BLOCK)))
     starts = []
+    placed_type = f"node long, v {nodes.schema['v'].dataType.simpleString()}, cell long, at double"
     for _ in range(DIVISIONS):
-        placed = nodes.mapInArrow(_divided(draw.normal(size=(planes + 1, dimension))),
-                                  "node long, v array<double>, cell long, at double")
+        placed = nodes.mapInArrow(_divided(draw.normal(size=(planes + 1, dimension))), placed_type)
         starts.append(placed.repartitionByRange("cell", "at").sortWithinPartitions("cell", "at")
                       .select("node", "v").mapInArrow(_in_blocks, "a long, b long, far double"))
     found = starts[0]
@@ -136,8 +136,9 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, every: int = 100, k
     the graph, so a large group of copies can't crowd out others.  An empty table
     gives no rows.  Other columns are ignored.
     """
+    stored = vectors.schema[vector_column].dataType.simpleString()
     rows = vectors.select(F.col(id_column).cast("long").alias("id"),
-                          F.col(vector_column).cast("array<double>").alias("v")).where(
+                          F.col(vector_column).cast(stored if stored == "array<float>" else "array<double>").alias("v")).where(
         F.col("id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("v", lambda x: x != 0))
     dimension = rows.agg(F.mode(F.size("v"))).first()[0] or 1
