@@ -114,8 +114,10 @@ class PermissionRecommender:
         spark = SparkSession.getActiveSession()
         self.encoder.write().overwrite().save(f"{path}/encoder")
         entries, jobs = [], []
+        counts = {lab: [n, positive] for lab, n, positive, _ in self.stats}
         for i, lab in enumerate(self.labels):
-            entry = {"label": lab, "constant": self.constants.get(lab), "forest": None}
+            entry = {"label": lab, "constant": self.constants.get(lab), "forest": None,
+                     "counts": counts.get(lab)}
             if lab in self.forests:
                 entry["forest"] = f"forests/{i:05d}"
                 jobs.append((self.forests[lab], f"{path}/{entry['forest']}"))
@@ -141,6 +143,8 @@ class PermissionRecommender:
         for e in entries:
             if not e["forest"]:
                 model.constants[e["label"]] = float(e["constant"])
+            if e["counts"]:
+                model.stats.append((e["label"], *e["counts"], not e["forest"]))
         return model
 
     # -- scoring -------------------------------------------------------------

@@ -1,7 +1,9 @@
 """Training, evaluating and applying the permission recommender.
 
-The model is fitted once per data folder and session and shared by the jobs
-that need it (training report, scoring, evaluation, recommendations).
+The training job saves the model and notes its path beside the state of the
+tables it was fitted on.  Scoring, evaluation and recommendations load that
+model, in any later session; where none fits the present tables, they fit one
+and share it within the session.
 """
 
 from __future__ import annotations
@@ -19,10 +21,15 @@ from grantlens.operators import model as md
 from grantlens.operators import recommend as rc
 from grantlens.operators.lookup import bounded_broadcast
 from grantlens.plans.common import write_table
-from grantlens.session import new_table_path
+from grantlens.session import dataset_path, new_table_path
 from grantlens.sources.csv_io import CSV_OPTIONS
+from grantlens.sources.merge import table_exists
 from grantlens.sources.profiles import parse_profile_documents, valid_new_user_profiles, valid_transfers
-from grantlens.sources.tables import Tables
+from grantlens.sources.tables import Tables, table_path
+
+#: Tables that a model is fitted on.
+TRAINING_TABLES = ("staff_accounts", "staff_roles", "role_perm_links", "extra_grants", "perm_catalog")
+SAVED_MODELS_SCHEMA = "version string, num_trees int, seed long, path string, saved_at timestamp"
 
 _MODELS: dict[tuple, md.PermissionRecommender] = {}
 _LOCK = threading.Lock()
@@ -43,16 +50,56 @@ def _vocabulary(t: Tables) -> list[str]:
                                                 t.extra_grants, t.perm_catalog))
 
 
+def training_data_version(spark: SparkSession, base: str) -> str:
+    """A text that changes with the files of the training tables: their names, sizes or times."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(base, name) for name in TRAINING_TABLES]))
+    count, total = files.agg(F.count("path"), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
+
+
+def saved_model_path(spark: SparkSession, base: str, num_trees: int = md.DEFAULT_TREES,
+                     seed: int = md.DEFAULT_SEED) -> str | None:
+    """Where the latest model fitted on the present tables of ``base`` is saved, if any is."""
+    saved = dataset_path(spark, "saved_recommenders", base)
+    if not table_exists(spark, saved):
+        return None
+    return (spark.read.schema(SAVED_MODELS_SCHEMA).parquet(saved)
+            .where((F.col("version") == training_data_version(spark, base))
+                   & (F.col("num_trees") == num_trees) & (F.col("seed") == seed))
+            .agg(F.max_by("path", "saved_at")).first()[0])
+
+
+def save_model(spark: SparkSession, base: str, num_trees: int = md.DEFAULT_TREES,
+               seed: int = md.DEFAULT_SEED) -> md.PermissionRecommender:
+    """Fit and save the recommender, unless the present tables have a saved one; return it."""
+    version = training_data_version(spark, base)
+    model = fitted_model(spark, base, num_trees, seed)
+    if saved_model_path(spark, base, num_trees, seed) is None:
+        path = new_table_path(spark, "permission_recommender")
+        model.save(path)
+        (spark.range(1).select(F.lit(version).alias("version"), F.lit(num_trees).alias("num_trees"),
+                               F.lit(seed).cast("long").alias("seed"), F.lit(path).alias("path"),
+                               F.current_timestamp().alias("saved_at"))
+         .write.mode("append").parquet(dataset_path(spark, "saved_recommenders", base)))
+    return model
+
+
 def fitted_model(spark: SparkSession, base: str, num_trees: int = md.DEFAULT_TREES,
                  seed: int = md.DEFAULT_SEED) -> md.PermissionRecommender:
-    """The recommender fitted on the training accounts of ``base`` (fitted once)."""
-    key = (id(spark.sparkContext), base, num_trees, seed)
+    """The recommender of the present tables of ``base``: loaded if saved, else fitted once."""
+    key = (id(spark.sparkContext), base, training_data_version(spark, base), num_trees, seed)
     with _LOCK:
         if key not in _MODELS:
-            t = Tables(spark, base)
-            train = _profiles(t).where(~F.col("in_test"))
-            _MODELS[key] = md.fit_recommender(train, _label_sets(t), _vocabulary(t),
-                                              num_trees=num_trees, seed=seed)
+            saved = saved_model_path(spark, base, num_trees, seed)
+            if saved:
+                _MODELS[key] = md.PermissionRecommender.load(spark, saved)
+            else:
+                t = Tables(spark, base)
+                train = _profiles(t).where(~F.col("in_test"))
+                _MODELS[key] = md.fit_recommender(train, _label_sets(t), _vocabulary(t),
+                                                  num_trees=num_trees, seed=seed)
         return _MODELS[key]
 
 
@@ -61,7 +108,7 @@ _TEST_SCORES: dict[tuple, DataFrame] = {}
 
 def test_scores(spark: SparkSession, base: str) -> DataFrame:
     """Scores of the hold-out accounts, computed once per model and checkpointed."""
-    key = (id(spark.sparkContext), base)
+    key = (id(spark.sparkContext), base, training_data_version(spark, base))
     with _LOCK:
         cached = _TEST_SCORES.get(key)
     if cached is None:
@@ -104,9 +151,7 @@ def encode_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 def train_permission_recommender(spark: SparkSession, base: str) -> DataFrame:
     """Fit one forest per label, save the model with its label list; report per label."""
-    model = fitted_model(spark, base)
-    model.save(new_table_path(spark, "permission_recommender"))
-    return spark.createDataFrame(model.stats,
+    return spark.createDataFrame(save_model(spark, base).stats,
                                  "label string, n_train bigint, n_positive bigint, constant boolean")
 
 
@@ -214,7 +259,9 @@ def recommend_job_transfers(spark: SparkSession, base: str) -> DataFrame:
     sides = valid_transfers(t.profile_requests)
     scores = fitted_model(spark, base).score(sides, ["request_id", "side"])
     ids = g.permission_id_by_label(t.perm_catalog)
-    recs = rc.recommend(scores, ids, ["request_id", "side"], score_col="confidence")
+    # Written once, so that the forests are not applied anew for each side.
+    recs = write_table(spark, rc.recommend(scores, ids, ["request_id", "side"], score_col="confidence"),
+                       "transfer_recommendations")
     old = recs.where(F.col("side") == "old")
     new = recs.where(F.col("side") == "new")
     delta = rc.permission_delta(old, new)

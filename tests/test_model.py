@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlens.operators import model as md
+from grantlens.plans import model_jobs
 
 ROLE_LABELS = {"Doctor": ["MR_read", "RX_create"], "Clerk": ["INV_read"]}
 
@@ -55,6 +56,7 @@ def test_round_trip_scores_identically(spark, data, fitted, scratch):
     fitted.save(f"{scratch}/model")
     again = md.PermissionRecommender.load(spark.newSession(), f"{scratch}/model")
     assert again.labels == fitted.labels and again.constants == fitted.constants
+    assert again.stats == fitted.stats
     a = fitted.score(profiles, "user_id").withColumnRenamed("confidence", "a")
     b = again.score(profiles, "user_id").withColumnRenamed("confidence", "b")
     j = a.join(b, ["user_id", "label"], "full_outer")
@@ -88,3 +90,24 @@ def test_split_is_repeatable(spark, data):
     assert sorted(a.collect()) == sorted(b.collect())
     share = a.where("in_test").count() / a.count()
     assert 0.05 < share < 0.4
+
+
+def test_saved_model_is_found_until_the_tables_change(spark, odd_dir, scratch, data, fitted, monkeypatch):
+    for name in model_jobs.TRAINING_TABLES:
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    fits = []
+    monkeypatch.setattr(md, "fit_recommender", lambda *a, **k: fits.append(k) or fitted)
+    monkeypatch.setattr(model_jobs, "_MODELS", {})
+    assert model_jobs.saved_model_path(spark, scratch) is None
+    model_jobs.save_model(spark, scratch)
+    assert model_jobs.saved_model_path(spark, scratch)
+
+    model_jobs._MODELS.clear()
+    again = model_jobs.fitted_model(spark, scratch)
+    assert again is not fitted and again.labels == fitted.labels and len(fits) == 1
+
+    grants = f"{scratch}/extra_grants.parquet"
+    spark.createDataFrame([(1, 1)], "user_id long, permission_id long").write.mode("append").parquet(grants)
+    assert model_jobs.saved_model_path(spark, scratch) is None
+    model_jobs.fitted_model(spark, scratch)
+    assert len(fits) == 2
