@@ -27,6 +27,9 @@ from grantlens.plans.common import write_table
 #: Signature places in a band.  Many places keep documents that merely share a
 #: common passage out of each other's buckets.
 BAND_ROWS = 8
+#: Counters that tell common shingles from rare ones.  Shingles may share one: that
+#: changes the order in which shingles are tried, never the links found.
+SLOTS = 1 << 18
 #: Text bytes sketched at once; short texts need a permutation for each shingle.
 SLICE = 1 << 19
 #: Highest chance that a pair right at the similarity bound shares no band.
@@ -115,6 +118,38 @@ def _confirmed(shingle: int, percent: int):
     return confirm
 
 
+def _slot_counts(shingle: int):
+    """Documents that hold a shingle of each counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in slices(batches, "text"):
+            for found in shingle_sets(split_words(batch.column("text"), lower=True), shingle):
+                np.add.at(total, (found % np.uint64(SLOTS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    return count
+
+
+def _rarest(shingle: int, percent: int, common: np.ndarray):
+    """Each document's rarest shingles: so many that the others alone can't make a link.
+
+    A link needs ``percent`` of either set to be shared, so the first shared
+    shingle, in an order that holds for all documents, is among these in both.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = shingle_sets(split_words(batch.column("text"), lower=True), shingle)
+            keys = [found[np.lexsort((found, common[(found % np.uint64(SLOTS)).astype(np.int64)]))]
+                    [:len(found) + 1 - -(-percent * len(found) // 100)] for found in sets]
+            rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            places = np.concatenate([np.arange(len(k)) for k in keys])
+            yield batch.select(["id", "n_shingles", "part"]).take(pa.array(rows)).append_column(
+                "place", pa.array(places)).append_column("key", pa.array(np.concatenate(keys).view(np.int64)))
+
+    return pick
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text", shingle: int = 5,
                           percent: int = 80) -> DataFrame:
@@ -132,10 +167,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_column: str =
     their texts agree.  Other columns are ignored.
 
     Documents with equal sets are first folded into one.  In each band bucket
-    all members are compared with the smallest id only; where that leaves a
-    bucket with several groups, members outside the largest are compared with
-    all members of other groups, so no candidate link between groups is lost
-    and groups of copies never expand into all their pairs.
+    all members are compared with the smallest id only.  Members of buckets that
+    this leaves with several groups meet again by their rarest shingles: two sets
+    that overlap enough share one of those, while documents that merely hold the
+    same common passage don't.  So no candidate link between groups is lost, and
+    neither copies nor common passages expand into all their pairs.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text")).where("id is not null")
@@ -167,16 +203,27 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_column: str =
     groups = connected_groups(spark, links)
     placed = members.join(groups, members.id == groups.node, "left").select(
         "band", "key", "id", "n_shingles", F.coalesce("component", "id").alias("part"))
-    sizes = placed.groupBy("band", "key", "part").count()
-    mixed = (sizes.groupBy("band", "key").agg(F.max_by("part", F.struct("count", "part")).alias("main"),
-                                              F.count("*").alias("parts")).where("parts > 1"))
-    open_buckets = write_table(spark, placed.join(mixed.drop("parts"), ["band", "key"]), "open_buckets")
-    outside = open_buckets.where("part <> main").select("band", "key", F.col("id").alias("x"),
-                                                        F.col("n_shingles").alias("x_size"),
-                                                        F.col("part").alias("x_part"))
+    mixed = placed.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    unsettled = write_table(spark, placed.join(mixed, ["band", "key"], "left_semi")
+                            .select("id", "n_shingles", "part").distinct(), "unsettled")
+    open_texts = wanted.join(unsettled, "id")
+    counted = (open_texts.select("text").mapInArrow(_slot_counts(shingle), "slot long, n long")
+               .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
+    common = np.zeros(SLOTS, np.int64)
+    common[counted["slot"]] = counted["n"]
+    rare = write_table(spark, open_texts.mapInArrow(
+        _rarest(shingle, percent, common), "id long, n_shingles long, part long, place long, key long"), "rare_shingles")
+    sizes = rare.groupBy("key", "part").count()
+    shared = (sizes.groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"),
+                                       F.count("*").alias("parts")).where("parts > 1").drop("parts"))
+    meeting = write_table(spark, rare.join(shared, "key"), "meeting")
+    outside = meeting.where("part <> main").select("key", F.col("id").alias("x"), F.col("n_shingles").alias("x_size"),
+                                                   F.col("part").alias("x_part"), F.col("place").alias("x_place"))
+    # Where two sets share their first shingle, only those from there on can be shared.
+    left = F.least(F.col("n_shingles") - F.col("place"), F.col("x_size") - F.col("x_place"))
     near = (F.col("part") != F.col("x_part")) & (
-        100 * F.least("n_shingles", "x_size") >= percent * F.greatest("n_shingles", "x_size"))
-    rest = (outside.join(open_buckets, ["band", "key"]).where(near)
+        (100 + percent) * left >= percent * (F.col("n_shingles") + F.col("x_size")))
+    rest = (outside.join(meeting, "key").where(near)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     more = write_table(spark, confirm(rest), "confirmed")

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import itertools
 import os
 import random
 import zipfile
@@ -59,6 +60,27 @@ def test_signature_estimates_overlap():
     assert abs((a == b).mean() - 400 / (len(left) + len(right) - 400)) < 0.08
 
 
+def test_copies_with_many_edits_match_all_pairs(spark):
+    """Near copies of one text, half of them too far from the first to link with it."""
+    draw = np.random.default_rng(4)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(80):
+        words = list(base)
+        for at in draw.choice(120, i % 8, replace=False):
+            words[at] = f"v{draw.integers(3)}"
+        texts.append(words)
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(spark, rows, shingle=3, percent=85).collect()}
+    assert len(set(group)) > 1 and got == dict(enumerate(group))
+
+
 def test_near_duplicates_match_all_pairs(spark, docs):
     sets = []
     for text in made_up_texts():
