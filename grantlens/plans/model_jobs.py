@@ -141,6 +141,26 @@ def training_table(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce("labels", F.array().cast("array<string>")).alias("labels")))
 
 
+TRAINING_TABLE_SQL = """
+WITH held AS (
+    SELECT a.user_id, l.permission_id FROM staff_accounts a JOIN role_perm_links l ON l.role_id = a.role_id
+    UNION
+    SELECT a.user_id, e.permission_id FROM staff_accounts a JOIN extra_grants e ON e.user_id = a.id),
+label_sets AS (
+    SELECT h.user_id, list_sort(list(DISTINCT c.resource_type || '_' || c.action)) AS labels
+    FROM held h JOIN perm_catalog c ON c.id = h.permission_id
+    WHERE c.resource_type IS NOT NULL AND c.action IS NOT NULL GROUP BY h.user_id),
+flags AS (
+    SELECT id, coalesce(lower(trim(has_license, E' \\t\\r\\n')) IN ('true', '1', 'yes'), false) AS licensed
+    FROM staff_accounts)
+SELECT a.user_id, r.name AS role, a.department, a.branch, coalesce(a.position, r.name) AS position,
+       coalesce(a.employment_type, 'FullTime') AS employment_type,
+       CASE WHEN f.licensed THEN 'Yes' ELSE 'No' END AS license, a.seniority,
+       f.licensed::INTEGER AS has_license_binary, coalesce(s.labels, []) AS labels
+FROM staff_accounts a JOIN flags f ON f.id = a.id LEFT JOIN staff_roles r ON r.id = a.role_id
+LEFT JOIN label_sets s ON s.user_id = a.user_id"""
+
+
 def encode_profiles(spark: SparkSession, base: str) -> DataFrame:
     """One-hot encoded profiles of all accounts, long form, categories from training accounts."""
     t = Tables(spark, base)

@@ -79,6 +79,7 @@ CASES = [
     (review.average_metrics, review.AVERAGE_METRICS_SQL),
     (review.subset_accuracy, review.SUBSET_ACCURACY_SQL),
     (model.split_train_test, model.SPLIT_TRAIN_TEST_SQL),
+    (model.training_table, model.TRAINING_TABLE_SQL),
 ]
 
 
