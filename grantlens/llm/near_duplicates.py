@@ -36,7 +36,7 @@ SLICE = 1 << 19
 MISS_CHANCE = 1e-6
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-_LEVEL = np.uint64(56)
+_LEVEL = np.uint64(48)
 
 
 def band_count(similarity: float) -> int:
@@ -47,7 +47,7 @@ def band_count(similarity: float) -> int:
 def super_min_hash(sets: list[np.ndarray], places: int) -> np.ndarray:
     """SuperMinHash signatures, one row of ``places`` values for each set.
 
-    A value's top byte is the step at which it was drawn, the rest a random
+    A value's top 16 bits are the step at which it was drawn, the rest a random
     fraction, so values of earlier steps are always smaller.
     """
     signature = np.full(len(sets) * places, _EMPTY)
@@ -59,7 +59,7 @@ def super_min_hash(sets: list[np.ndarray], places: int) -> np.ndarray:
     for step in range(places):
         draw = mix(seed + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2 ** 64))
         pick = step + (mix(draw) % np.uint64(places - step)).astype(np.int64)
-        value = (np.uint64(step) << _LEVEL) | (draw >> np.uint64(8))
+        value = (np.uint64(step) << _LEVEL) | (draw >> np.uint64(16))
         if order is None:
             place = pick
         else:

@@ -60,6 +60,14 @@ def test_signature_estimates_overlap():
     assert abs((a == b).mean() - 400 / (len(left) + len(right) - 400)) < 0.08
 
 
+def test_short_near_copies_are_all_found(spark):
+    """Texts of 8 words and the same with a ninth share 6 of 7 shingles."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(300) for n in (8, 9)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(spark, rows, shingle=3, percent=85).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_copies_with_many_edits_match_all_pairs(spark):
     """Near copies of one text, half of them too far from the first to link with it."""
     draw = np.random.default_rng(4)
