@@ -104,6 +104,13 @@ def align(wrapper: list[tuple[str, bool, bool]], page: list[tuple[str, bool, boo
     return merged
 
 
+def within_article(name: str) -> str:
+    """A slot's name from its innermost article or main element on."""
+    holders = name.split("/")
+    at = max((i for i, h in enumerate(holders[:-1]) if h.split(".")[0] in ("article", "main")), default=0)
+    return "/".join(holders[at:])
+
+
 def is_frame(name: str) -> bool:
     """Whether a slot lies in a menu, header, notice, advert, comment or the like."""
     holders = name.split("/")[:-1]
@@ -122,9 +129,14 @@ def is_article(name: str) -> bool:
 
 
 def article_slots(wrapper: list[tuple[str, bool, bool]], constant: set[str]) -> list[str]:
-    """Slots of the main text: those of the article if there is one, else all that vary."""
+    """Slots of the main text: those of the article if there is one, else all that vary.
+
+    If all articles lie in holders named like a frame, such as a wrapper for text
+    and sidebar, only the names inside the article count.
+    """
     shown = {name for name, _, _ in wrapper if not is_frame(name)}
-    marked = {name for name in shown if is_article(name)}
+    marked = ({name for name in shown if is_article(name)}
+              or {name for name, _, _ in wrapper if is_article(name) and not is_frame(within_article(name))})
     return sorted(marked or shown - constant or shown)
 
 

@@ -230,6 +230,15 @@ def test_page_text_without_the_frame(spark):
     assert got[20] == got[21] == ""
 
 
+def test_article_inside_a_holder_named_like_a_frame(spark):
+    # Made-up pages.
+    page = ("<body><div class='content-sidebar-wrap'><main><p>Story {0}</p><div class='comments'><p>First!</p></div></main>"
+            "<div class='sidebar'>More</div></div></body>")
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(4)]
+    got = extract_page_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(4)}
+
+
 def test_archives_round_trip(spark):
     html = [None, "", "short", "short", "long " * 40, "long " * 40, "é" * 100, "long " * 40]
     pages = spark.createDataFrame([(i, f"http://x.example/{i}", h, "x") for i, h in enumerate(html)],
