@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -36,7 +37,7 @@ FRAME_WORDS = frozenset(
     "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice outbrain popup promo "
     "promoted promotion related reply replies respond share sharing sidebar signup skip social sponsor sponsored "
     "subscribe taboola toolbar widget".split())
-#: Pages with a slot before its text can count as the same on all of them.
+#: Pages that must hold the same block before it can count as part of the frame.
 LEAST_PAGES = 3
 #: Parts in which the pages of a host are aligned before the parts are.
 PARTS = 32
@@ -128,28 +129,31 @@ def is_article(name: str) -> bool:
     return any(h.split(".")[0] in ("article", "main") or "main" in h.split(".")[1:] for h in name.split("/")[:-1])
 
 
-def article_slots(wrapper: list[tuple[str, bool, bool]], constant: set[str]) -> list[str]:
-    """Slots of the main text: those of the article if there is one, else all that vary.
+def article_slots(names: set[str]) -> set[str]:
+    """Slots of the main text: those of the article if there is one, else all outside the frame.
 
     If all articles lie in holders named like a frame, such as a wrapper for text
     and sidebar, only the names inside the article count.
     """
-    shown = {name for name, _, _ in wrapper if not is_frame(name)}
-    marked = ({name for name in shown if is_article(name)}
-              or {name for name, _, _ in wrapper if is_article(name) and not is_frame(within_article(name))})
-    return sorted(marked or shown - constant or shown)
+    shown = {name for name in names if not is_frame(name)}
+    return ({name for name in shown if is_article(name)}
+            or {name for name in names if is_article(name) and not is_frame(within_article(name))} or shown)
+
+
+def block_key(slot: str, text: str) -> int:
+    return int.from_bytes(blake2b(f"{slot}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        streams, texts = [], []
+        streams, blocks = [], []
         for html in batch.column("html").to_pylist():
             slots = text_slots(html)
             stream = align([], [(name, False, False) for name, _ in slots])
             streams.append("\n".join(f"{name}{'+' * repeated}" for name, _, repeated in stream))
-            texts.append([{"slot": s, "text": t} for s, t in {s: t for s, t in slots if not is_article(s)}.items()])
+            blocks.append(list({block_key(s, t) for s, t in slots if not is_article(s)}))
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(streams, pa.string()), pa.array(
-            texts, pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())])))], names=["host", "stream", "texts"])
+            blocks, pa.list_(pa.int64()))], names=["host", "stream", "blocks"])
 
 
 def _aligned(table: pa.Table) -> pa.Table:
@@ -162,33 +166,39 @@ def _aligned(table: pa.Table) -> pa.Table:
 
 
 def learn_wrappers(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """One wrapper for each host: (host, stream, keep), from all pages (host, html)."""
+    """One wrapper for each host, from all pages (host, html).
+
+    Returns host, stream (the slots) and ``constant``: keys of the blocks outside
+    articles that more than half of the host's pages repeat.
+    """
     read = write_table(spark, pages.select("host", "html").mapInArrow(
-        _streams, "host string, stream string, texts array<struct<slot:string,text:string>>"), "page_streams")
+        _streams, "host string, stream string, blocks array<long>"), "page_streams")
     part = F.pmod(F.xxhash64("stream"), F.lit(PARTS))
     wrappers = (read.select("host", "stream").distinct().groupBy("host", part).applyInArrow(
         _aligned, "host string, stream string").groupBy("host").applyInArrow(
         _aligned, "host string, stream string"))
-    constant = (read.select("host", F.explode("texts").alias("t")).groupBy("host", "t.slot").agg(
-        F.count("*").alias("n"), F.min(F.xxhash64("t.text")).alias("a"), F.max(F.xxhash64("t.text")).alias("z"))
-        .where((F.col("n") >= LEAST_PAGES) & (F.col("a") == F.col("z")))
-        .groupBy("host").agg(F.collect_list("slot").alias("constant")))
+    pages_of = read.groupBy("host").agg(F.count("*").alias("pages"))
+    constant = (read.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").agg(
+        F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).join(pages_of, "host").where("2 * n > pages")
+        .groupBy("host").agg(F.collect_list("block").alias("constant")))
     return wrappers.join(constant, "host", "left")
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[tuple, set[str]] = {}
+    known: dict[str | None, set[str]] = {}
     for batch in slices(batches, "html"):
         texts = []
         for html, stream, constant in zip(*(batch.column(c).to_pylist() for c in ("html", "stream", "constant")),
                                           strict=True):
-            key = (stream, tuple(constant or ()))
-            if key not in known:
-                wrapper = [(s.rstrip("+?"), False, False) for s in (stream or "").split("\n") if s]
-                known[key] = set(article_slots(wrapper, set(key[1])))
+            if stream not in known:
+                known[stream] = article_slots({s.rstrip("+?") for s in (stream or "").split("\n") if s})
             slots = text_slots(html)
-            own = known[key] & {name for name, _ in slots} or set(article_slots([(s, False, False) for s, _ in slots], set()))
-            texts.append(" ".join(text for name, text in slots if name in own))
+            names = {name for name, _ in slots}
+            own = known[stream] & names or article_slots(names)
+            shown = [(name, text) for name, text in slots if name in own]
+            fixed = set(constant or ())
+            varying = [(s, t) for s, t in shown if is_article(s) or block_key(s, t) not in fixed]
+            texts.append(" ".join(text for _, text in varying or shown))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 

@@ -239,6 +239,13 @@ def test_article_inside_a_holder_named_like_a_frame(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(4)}
 
 
+def test_only_repeated_blocks_are_left_out(spark):
+    # Made-up pages.
+    rows = [(i, "http://a.example/x", f"<body><h1>Head {i}</h1><p>One {i}</p><p>Two {i}</p><p>(c) Site</p></body>") for i in range(4)]
+    got = extract_page_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Head {i} One {i} Two {i}" for i in range(4)}
+
+
 def test_archives_round_trip(spark):
     html = [None, "", "short", "short", "long " * 40, "long " * 40, "é" * 100, "long " * 40]
     pages = spark.createDataFrame([(i, f"http://x.example/{i}", h, "x") for i, h in enumerate(html)],
