@@ -19,9 +19,6 @@ from grantlens.llm.personal_data import hide_personal_data
 from grantlens.llm.quality import quality_verdicts
 from grantlens.plans.common import write_table
 
-#: No source is repeated more often than this against the largest one.
-REPETITION_LIMIT = 1.25
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -40,7 +37,7 @@ def hide_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources; every document stays at least once."""
-    copies = mix_sources(spark, docs, repetition_limit=REPETITION_LIMIT).where("copies > 1").groupBy("doc_id").agg(
+    copies = mix_sources(spark, docs).where("copies > 1").groupBy("doc_id").agg(
         F.max("copies").alias("copies"))
     return docs.join(copies, "doc_id", "left").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))).select(docs.columns)

@@ -10,6 +10,7 @@ import zipfile
 import numpy as np
 import pytest
 
+from corpus_pipeline import balance_sources
 from grantlens.llm.language_model import score_documents
 from grantlens.llm.mixing import mix_sources
 from grantlens.llm.near_duplicates import near_duplicate_groups, super_min_hash
@@ -199,6 +200,13 @@ def test_mixture_meets_the_limit(spark, docs):
     assert all(b <= 2 * a for a, b in read.values())
 
 
+def test_pipeline_repeats_small_sources_like_the_mixture(spark):
+    rows = [(i, "one two three four", "en", "small" if i < 10 else "big", "x", 0) for i in range(100)]
+    mixed = balance_sources(spark, spark.createDataFrame(rows, SCHEMA), "")
+    # The power that meets the limit of 4 is found from below, so a last copy can be missing.
+    assert mixed.where("source = 'small'").count() in (39, 40) and mixed.where("source = 'big'").count() == 90
+
+
 def test_nearest_vectors_match_search_of_all(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(600, 8)).astype(np.float32)
