@@ -9,6 +9,7 @@ All work is done by Spark's own column functions.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -25,9 +26,10 @@ COMMON_WORDS = {
 }
 #: Documents with fewer words are not judged.
 LEAST_WORDS = 50
-#: Largest accepted distance of the character classes, and of both histograms together.
+#: Largest accepted distance of the character classes, and of both histograms together,
+#: once what chance adds in a text of that length is taken off.
 CHARACTER_BOUND = 0.25
-TOTAL_BOUND = 0.38
+TOTAL_BOUND = 0.32
 
 _SPACES = " \t\n\x0b\x0c\r"
 #: Character classes: white space, capitals, digits, sentence marks, other marks.
@@ -96,6 +98,13 @@ def _distance(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(pairs, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
+def _beyond_chance(distance: str, free: int) -> Column:
+    """Distance without what chance adds: n words drawn from a language with ``free``
+    free shares lie at a squared distance of about free / (8 n ln 2) from it."""
+    by_chance = F.lit(free / (8 * math.log(2))) / F.greatest(F.col("n_words"), F.lit(1))
+    return F.sqrt(F.greatest(F.lit(0.0), F.col(distance) * F.col(distance) - by_chance))
+
+
 def _references(features: DataFrame) -> list[Row]:
     """Mean histograms of each supported language over all documents that pass the basic rules."""
     width = len(_CLASSES) + 1, len(_WORDS) + 1
@@ -135,8 +144,9 @@ def quality_verdicts(spark: SparkSession, docs: DataFrame, id_column: str = "doc
 
     judged = judged.withColumns({"class_distance": nearest("class_shares", "classes"),
                                  "word_distance": nearest("word_shares", "common")})
+    characters = _beyond_chance("class_distance", len(_CLASSES))
+    total = characters + _beyond_chance("word_distance", len(COMMON_WORDS["en"]))
     return judged.select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "class_distance", "word_distance", "base_failed",
-        (~F.col("base_failed") & (F.col("class_distance") <= CHARACTER_BOUND)
-         & (F.col("class_distance") + F.col("word_distance") <= TOTAL_BOUND)).alias("kept"))
+        (~F.col("base_failed") & (characters <= CHARACTER_BOUND) & (total <= TOTAL_BOUND)).alias("kept"))

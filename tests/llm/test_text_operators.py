@@ -18,7 +18,7 @@ from grantlens.llm.nearest import nearest_vectors
 from grantlens.llm.packing import pack_documents, plan_sequences
 from grantlens.llm.page_text import extract_page_text
 from grantlens.llm.personal_data import find_personal_data, hide_personal_data
-from grantlens.llm.quality import quality_verdicts
+from grantlens.llm.quality import COMMON_WORDS, quality_verdicts
 from grantlens.llm.repeated_passages import remove_repeated_passages
 from grantlens.llm.web_archives import archive_folder, read_archives, read_directory, write_archives
 
@@ -134,6 +134,21 @@ def test_quality_counts_and_verdicts(spark):
     assert got[200].n_symbols == noise.count("#") + noise.count("%")
 
 
+def test_clean_short_texts_are_kept(spark):
+    """Texts of 55 and of 900 words, drawn alike: no short one fails for being short."""
+    draw = random.Random(6)
+
+    def word():
+        if draw.random() < 0.35:
+            return draw.choice(COMMON_WORDS["en"])
+        marked = draw.random() < 0.1
+        return draw.choice(["Kalo", "Mira", "1984,", "(rono)"] if marked else ["kalo", "mira", "tesu"]) + draw.choice("abcdefg")
+
+    rows = [(i, " ".join(word() for _ in range(55 if i < 300 else 900)), "en", "s", "x", 0) for i in range(600)]
+    got = quality_verdicts(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.kept for r in got)
+
+
 def test_personal_values_and_disclosing_terms(spark):
     # Made-up people and numbers.
     rows = [(i, f"part{i} Zorblax <zo@example.org> word{i} it is", "en", "s", "x", 0) for i in range(4)]
