@@ -63,8 +63,11 @@ class Words:
     hash: np.ndarray
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split texts (null: empty) into words; ``lower`` folds A-Z into a-z."""
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """Split texts (null: empty) into words; ``lower`` folds A-Z into a-z.
+
+    ``between`` marks the byte values that separate words.
+    """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
@@ -73,7 +76,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     if not n:
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64))
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     cut = np.zeros(n + 1, bool)
     cut[bounds] = True
     left, right = cut[:-1].copy(), cut[1:].copy()
