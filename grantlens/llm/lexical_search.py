@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.window import Window
 
 from grantlens.llm.words import SLICE_BYTES, slices, split_words
@@ -223,6 +224,7 @@ def search(spark: SparkSession, index: DataFrame, items: DataFrame, k: int = 20,
     without a known term have no rows.  Other columns are ignored.
     """
     item_type = items.schema[id_column].dataType.simpleString()
+    kind = to_arrow_type(items.schema[id_column].dataType)
     schema = f"item {item_type}, doc_id long, score long"
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,19 +252,19 @@ def search(spark: SparkSession, index: DataFrame, items: DataFrame, k: int = 20,
             if weight:
                 queries.setdefault(item, {})[term] = weight * repeats
         found = found.union(index.where("term is null").union(postings.select(index.columns))
-                            .groupBy("shard").applyInArrow(_searched(queries, documents, total, k), schema))
+                            .groupBy("shard").applyInArrow(_searched(queries, kind, documents, total, k), schema))
     order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("item").alias(id_column), "rank", "doc_id", "score"))
 
 
-def _searched(queries: dict, documents: int, total: int, k: int):
+def _searched(queries: dict, kind: pa.DataType, documents: int, total: int, k: int):
     """Search one shard for all queries."""
     def run(rows: pa.Table) -> pa.Table:
         shard = _Postings(rows, documents, total)
         found = [(item, *shard.best(weights, k)) for item, weights in queries.items()]
         return pa.table({
-            "item": pa.array([item for item, ids, _ in found for _ in range(len(ids))]),
+            "item": pa.array([item for item, ids, _ in found for _ in range(len(ids))], kind),
             "doc_id": pa.array(np.concatenate([np.zeros(0, np.int64), *(ids for _, ids, _ in found)])),
             "score": pa.array(np.concatenate([np.zeros(0, np.int64), *(scores for *_, scores in found)]))})
     return run
