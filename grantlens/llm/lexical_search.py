@@ -149,9 +149,9 @@ class _Postings:
             rows.column(name).to_numpy() for name in ("term", "first", "count", "most", "shortest"))
         self.packed = rows.column("postings").to_pylist()
         self.bound = self._share(most, 12 * self._spread(shortest, documents, total))
-        at = np.flatnonzero(np.diff(term, prepend=term[:1] - 1))
+        at = np.flatnonzero(np.concatenate(([True], term[1:] != term[:-1]))[:len(term)])
         self.blocks = {name: (a, b) for name, a, b in zip(
-            term[at].tolist(), at.tolist(), [*at[1:].tolist(), len(term)], strict=True)}
+            term[at].tolist(), at.tolist(), np.append(at, len(term))[1:].tolist(), strict=True)}
         self.whole: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     @staticmethod
