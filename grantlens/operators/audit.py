@@ -261,31 +261,26 @@ def lookback_sweep(grants: DataFrame, last_use: DataFrame, as_of: datetime,
             .select("s.lookback_days", "total_grants", "s.unused_grants"))
 
 
-def late_events(audit: DataFrame, threshold_seconds: int = 3600,
-                block_size: int = 1 << 20) -> DataFrame:
+def late_events(parts: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Events that arrived more than ``threshold_seconds`` after a later event.
 
-    Arrival order is id order.  The running maximum of earlier timestamps is
-    computed without a global sort: ids are cut into blocks of ``block_size``
-    consecutive values, each block's maximum is prefix-maxed over the (small)
-    block table, and each block's own running maximum is a window over at
-    most ``block_size`` rows.
+    ``parts`` holds distinct events in arrival order, cut into parts (see
+    ``ordered_parts``).  The latest time before an event is the greater of the
+    running maximum inside its part and the maximum of all earlier parts, so no
+    task orders the whole trail.  The exact lag decides; ``lag_seconds`` is rounded down.
     """
-    ev = distinct_events(audit, ["id", "user_id", "timestamp"]).withColumn(
-        "block", F.floor(F.col("id") / F.lit(block_size)).cast("long"))
-    block_max = ev.groupBy("block").agg(F.max("timestamp").alias("bmax"))
-    # One row per block: the prefix over blocks is small even at full scale.
-    earlier = block_max.select(
-        "block", F.max("bmax").over(Window.orderBy("block").rowsBetween(
-            Window.unboundedPreceding, -1)).alias("before_block"))
+    # One row per part.
+    earlier = parts.groupBy("part").agg(F.max("timestamp").alias("latest")).select(
+        "part", F.max("latest").over(Window.orderBy("part").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("before_part"))
     within = F.max("timestamp").over(
-        Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
-    joined = ev.withColumn("within", within).join(F.broadcast(earlier), "block", "left")
-    prior = F.greatest("before_block", "within")
-    lag = whole_seconds_between(F.col("timestamp"), prior)
-    return (joined.where(F.col("timestamp").isNotNull())
-            .select("id", "user_id", "timestamp", lag.alias("lag_seconds"))
-            .where(F.col("lag_seconds") > threshold_seconds))
+        Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
+    prior = F.greatest("before_part", "within")
+    micros = F.timestamp_diff("MICROSECOND", F.col("timestamp"), prior)
+    return (parts.withColumn("within", within).join(F.broadcast(earlier), "part")
+            .where(micros > threshold_seconds * 1_000_000)
+            .select("id", "user_id", "timestamp",
+                    whole_seconds_between(F.col("timestamp"), prior).alias("lag_seconds")))
 
 
 def daily_activity(audit: DataFrame) -> DataFrame:

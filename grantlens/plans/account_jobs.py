@@ -9,9 +9,10 @@ from grantlens.functions.expressions import license_flag, license_text
 from grantlens.operators import accounts as acc
 from grantlens.plans.common import write_table
 from grantlens.plans.grant_reports import GRANT_CTES
-from grantlens.session import dataset_path, new_table_path
+from grantlens.session import new_table_path
 from grantlens.sources import ingest, layouts, legacy
 from grantlens.sources.csv_io import write_csv
+from grantlens.sources.landing import progress_path
 from grantlens.sources.merge import merge_into
 from grantlens.sources.profiles import complete_profiles, parse_profile_documents
 from grantlens.sources.tables import Tables
@@ -117,9 +118,8 @@ FROM staff_accounts a LEFT JOIN staff_roles r ON r.id = a.role_id"""
 
 def ingest_audit_trail(spark: SparkSession, base: str) -> DataFrame:
     """Load the audit trail into a day-partitioned event table, one row per id."""
-    target = dataset_path(spark, "audit_events", base)
-    checkpoint = dataset_path(spark, "checkpoints/audit_events", base)
-    return ingest.ingest_audit_files(spark, base, target, checkpoint)
+    home = progress_path(spark, base, "audit_events", ("audit_trail",))
+    return ingest.ingest_audit_files(spark, base, f"{home}/table", f"{home}/checkpoint")
 
 
 INGEST_AUDIT_TRAIL_SQL = """

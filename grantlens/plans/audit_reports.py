@@ -12,7 +12,7 @@ from grantlens.operators import audit as au
 from grantlens.operators import grants as g
 from grantlens.operators.lookup import lookup_join
 from grantlens.plans.grant_reports import GRANT_CTES
-from grantlens.plans.common import REVIEW_AS_OF, REVIEW_LOOKBACK_DAYS, write_table
+from grantlens.plans.common import REVIEW_AS_OF, REVIEW_LOOKBACK_DAYS, ordered_parts, write_table
 from grantlens.sources.json_records import to_json_records
 from grantlens.sources.tables import Tables
 
@@ -324,7 +324,8 @@ LOOKBACK_SWEEP_SQL = _sweep_sql()
 
 def late_event_report(spark: SparkSession, base: str) -> DataFrame:
     """Events that arrived more than an hour after a later event was seen."""
-    return au.late_events(Tables(spark, base).audit_trail)
+    events = au.distinct_events(Tables(spark, base).audit_trail, ["id", "user_id", "timestamp"])
+    return au.late_events(ordered_parts(spark, events, ["id"], "events_by_arrival"))
 
 
 LATE_EVENT_REPORT_SQL = """
@@ -335,8 +336,7 @@ p AS (SELECT id, user_id, "timestamp",
 SELECT * FROM (
   SELECT id, user_id, "timestamp",
          CAST(floor((epoch_us(prior) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lag_seconds
-  FROM p WHERE "timestamp" IS NOT NULL)
-WHERE lag_seconds > 3600"""
+  FROM p WHERE epoch_us(prior) - epoch_us("timestamp") > 3600000000)"""
 
 
 def daily_access_activity(spark: SparkSession, base: str) -> DataFrame:

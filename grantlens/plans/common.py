@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlens.session import new_table_path
 
@@ -27,3 +28,12 @@ def write_table(spark: SparkSession, df: DataFrame, name: str,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def ordered_parts(spark: SparkSession, rows: DataFrame, by: list[str], name: str) -> DataFrame:
+    """Write ``rows`` with a column ``part``: in order of ``by``, each part ends before the next begins.
+
+    Work that needs one order over all rows then runs inside the parts, with
+    one row for each part to carry results from one to the next.
+    """
+    return write_table(spark, rows.repartitionByRange(*by).withColumn("part", F.spark_partition_id()), name)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.functions.expressions import label, succeeded
+from grantlens.functions.expressions import failed, label, succeeded
 from grantlens.operators import audit as au
 from grantlens.operators import authz as z
 from grantlens.sources.merge import table_exists
@@ -53,7 +53,7 @@ def audit_anomaly_stream(spark: SparkSession, landing_dir: str, actors: DataFram
     """Score audit files as they land and append anomalies to ``target``.
 
     Repeated deliveries are emitted once: each micro-batch appends only ids
-    not yet in the findings table (checked within the event's day).
+    not yet in the findings table.
     """
     baseline = baseline if baseline is not None else au.usual_resources(spark)
     events = read_stream(spark, landing_dir, "audit_trail", max_files_per_trigger).select(
@@ -107,3 +107,34 @@ def usage_counts_stream(spark: SparkSession, landing_dir: str, cutoff: datetime,
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
     return spark.read.schema("user_id string, label string, usage_count bigint").parquet(target)
+
+
+def daily_activity_stream(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep attempts, denials and distinct actors per day and resource type up to date.
+
+    The state holds the ids seen, and attempts and denials per day, resource type
+    and actor, so actors are counted exactly and an event of any age finds its
+    day.  Each micro-batch appends the totals that it changed to ``target``.  The
+    last total of each actor stands, so a batch that runs again after a stop
+    changes nothing.
+    """
+    events = (read_stream(spark, landing_dir, "audit_trail", max_files_per_trigger)
+              .select("id", "user_id", "resource_type", "allowed", "timestamp")
+              .where(F.col("timestamp").isNotNull()).dropDuplicates(["id"]))
+    totals = events.groupBy(F.window("timestamp", "1 day").alias("day"), "resource_type", "user_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(failed("allowed")).alias("denied"))
+
+    def sink(df: DataFrame, batch: int) -> None:
+        (df.select(F.to_date("day.start").alias("event_date"), "resource_type", "user_id", "attempts", "denied",
+                   F.lit(batch).cast("long").alias("batch"))
+         .write.mode("append").partitionBy("event_date").parquet(target))
+
+    _run(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    schema = ("resource_type string, user_id string, attempts bigint, denied bigint, batch bigint, "
+              "event_date date")
+    last = (spark.read.schema(schema).parquet(target).groupBy("event_date", "resource_type", "user_id")
+            .agg(F.max_by(F.struct("attempts", "denied"), "batch").alias("last")))
+    return last.groupBy("event_date", "resource_type").agg(
+        F.sum("last.attempts").alias("attempts"), F.sum("last.denied").alias("denied"),
+        F.count(F.lit(1)).alias("actors"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from grantlens.operators import audit as au
 from grantlens.plans import audit_reports
+from grantlens.plans.common import ordered_parts
 from grantlens.sources.tables import SCHEMAS
 
 
@@ -74,13 +75,15 @@ def test_longer_lookback_never_adds_unused(spark, small_dir):
 def test_late_events_match_brute_force(spark):
     rows = [(i, "U1", "X", "read", True, ts) for i, ts in enumerate([
         "2025-10-01 10:00:00", "2025-10-01 12:00:00", "2025-10-01 10:30:00", None,
-        "2025-10-01 10:59:59", "2025-10-02 00:00:00", "2025-10-01 22:59:59.5", "2025-10-01 22:59:58.5"], start=1)]
+        "2025-10-01 10:59:59", "2025-10-02 00:00:00", "2025-10-01 22:59:59.5", "2025-10-01 22:59:58.5",
+        "2025-10-01 23:00:00", "2025-10-01 23:00:00.000001"], start=1)]
     ev = events(spark, rows)
-    got = {r["id"]: r["lag_seconds"] for r in au.late_events(ev, block_size=2).collect()}
+    got = {r["id"]: r["lag_seconds"] for r in au.late_events(
+        ordered_parts(spark, ev.repartition(4), ["id"], "arrivals")).collect()}
     want, best = {}, None
     for i, _, _, _, _, ts in rows:
         t = datetime.fromisoformat(ts) if ts else None
-        if t is not None and best is not None and (best - t).total_seconds() // 1 > 3600:
+        if t is not None and best is not None and (best - t).total_seconds() > 3600:
             want[i] = int((best - t).total_seconds() // 1)
         if t is not None:
             best = t if best is None else max(best, t)

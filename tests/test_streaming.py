@@ -61,7 +61,10 @@ def test_usage_counts_stream_matches_batch(spark, scratch, small_dir):
 
 def test_stored_jobs_read_folders_and_resume(spark, scratch, small_dir):
     base = f"{scratch}/tables"
-    shutil.copytree(small_dir, base, ignore=shutil.ignore_patterns("audit_trail*"))
+    os.makedirs(base)
+    for name in os.listdir(small_dir):
+        if not name.startswith("audit_trail"):
+            shutil.copyfile(f"{small_dir}/{name}", f"{base}/{name}")
     audit = Tables(spark, small_dir).audit_trail
     audit.where("id < 1500").repartition(3).write.parquet(f"{base}/audit_trail.parquet")
     first = account_jobs.ingest_audit_trail(spark, base).count()
@@ -77,6 +80,40 @@ def test_stored_jobs_read_folders_and_resume(spark, scratch, small_dir):
         audit_reports.usage_counts(spark, small_dir).collect())
 
 
+def test_replaced_tables_are_read_anew(spark, scratch, small_dir):
+    """A file replaced under the same name gives what a batch run gives."""
+    base = f"{scratch}/tables"
+    os.makedirs(base)
+    for name in os.listdir(small_dir):
+        shutil.copyfile(f"{small_dir}/{name}", f"{base}/{name}")
+    streams = {stream_jobs.audit_anomaly_stream: audit_reports.detect_anomalies,
+               stream_jobs.usage_counts_stream: audit_reports.usage_counts,
+               stream_jobs.daily_access_activity_stream: audit_reports.daily_access_activity}
+    audit = Tables(spark, small_dir).audit_trail
+    for part, kept in enumerate(("id % 3 = 0", "id % 3 > 0")):
+        _land(spark, audit.where(kept).coalesce(1), f"{scratch}/{part}", "audit_trail", base)
+        spark.catalog.refreshByPath(base)
+        assert account_jobs.ingest_audit_trail(spark, base).count() == audit.where(kept).select("id").distinct().count()
+        for job, batch in streams.items():
+            assert sorted(job(spark, base).collect()) == sorted(batch(spark, base).collect())
+    _land(spark, Tables(spark, small_dir).access_requests.limit(50).coalesce(1), f"{scratch}/few", "access_requests", base)
+    assert stream_jobs.access_decision_stream(spark, base).count() == 50
+    shutil.copyfile(f"{small_dir}/access_requests.parquet", f"{base}/access_requests.parquet")
+    assert sorted(stream_jobs.access_decision_stream(spark, base).collect()) == sorted(
+        authz_reports.decide_access_requests(spark, small_dir).collect())
+
+
+def test_daily_activity_ignores_batches_and_order(spark, scratch, small_dir):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    audit = Tables(spark, small_dir).audit_trail
+    # The latest events land first, the files overlap, and the job stops in between.
+    for name, kept in (("audit_trail-a", "id % 2 = 1"), ("audit_trail-b", "id > 900"), ("audit_trail-c", "id <= 1000")):
+        _land(spark, audit.where(kept).coalesce(1), scratch, name, landing)
+        out = jobs.daily_activity_stream(spark, landing, f"{scratch}/days", f"{scratch}/ck", max_files_per_trigger=1)
+    assert sorted(out.collect()) == sorted(au.daily_activity(audit).collect())
+
+
 def test_cutoff_ignores_the_session_zone(spark, small_dir):
     audit, cutoff = Tables(spark, small_dir).audit_trail, datetime(2025, 12, 2)
     zone, counts = spark.conf.get("spark.sql.session.timeZone"), []
