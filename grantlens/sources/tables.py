@@ -52,6 +52,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
     "profile_requests": _struct(("request_id", _L), ("kind", _S),
                                 ("submitted_at", _TS), ("payload", _S)),
+    "reporting_lines": _struct(("user_id", _L), ("manager_id", _L), ("valid_from", _TS), ("valid_to", _TS)),
     "legacy_staff": _struct(("user_id", _S), ("role", _S), ("department", _S),
                             ("branch", _S), ("position", _S), ("license", _S),
                             ("seniority", _S), ("employment_type", _S)),

@@ -6,6 +6,7 @@ import pytest
 from grantlens.plans import account_jobs as accounts
 from grantlens.plans import audit_reports as audit
 from grantlens.plans import authz_reports as authz
+from grantlens.plans import governance_jobs as governance
 from grantlens.plans import grant_reports as grants
 from grantlens.plans import model_jobs as model
 from grantlens.plans import review_jobs as review
@@ -58,6 +59,14 @@ CASES = [
     (authz.access_obligations, authz.ACCESS_OBLIGATIONS_SQL),
     (authz.deny_reason_counts, authz.DENY_REASON_COUNTS_SQL),
     (authz.bulk_rate_limit_breaches, authz.BULK_RATE_LIMIT_BREACHES_SQL),
+    (governance.anomaly_bursts, governance.ANOMALY_BURSTS_SQL),
+    (governance.access_sessions, governance.ACCESS_SESSIONS_SQL),
+    (governance.access_review_campaign, governance.ACCESS_REVIEW_CAMPAIGN_SQL),
+    (governance.access_without_grant, governance.ACCESS_WITHOUT_GRANT_SQL),
+    (governance.patient_disclosure_report, governance.PATIENT_DISCLOSURE_REPORT_SQL),
+    (governance.migrate_legacy_access, governance.MIGRATE_LEGACY_ACCESS_SQL),
+    (governance.apply_rightsizing, governance.APPLY_RIGHTSIZING_SQL),
+    (governance.staff_access_overview, governance.STAFF_ACCESS_OVERVIEW_SQL),
     (accounts.license_flags, accounts.LICENSE_FLAGS_SQL),
     (accounts.role_headcount, accounts.ROLE_HEADCOUNT_SQL),
     (accounts.role_profile, accounts.ROLE_PROFILE_SQL),
