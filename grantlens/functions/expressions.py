@@ -20,6 +20,10 @@ WORK_HOURS_START = 8
 WORK_HOURS_END = 18
 
 
+#: Accepted event-time text: date, space or 'T', time, optional 1-6 fraction digits.
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+
+
 def col_or_null(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -99,3 +103,16 @@ def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end`` rounded down, for timestamp_ntz."""
     micros = F.timestamp_diff("MICROSECOND", col_or_null(start), col_or_null(end))
     return F.floor(micros / F.lit(1_000_000)).cast("long")
+
+
+def event_time(text: str | Column, strict: bool = False) -> Column:
+    """timestamp_ntz from text in the accepted shape.
+
+    Other text gives null or, if ``strict``, stops the job with an error that shows it.
+    """
+    c = col_or_null(text)
+    time = F.when(c.rlike(EVENT_TIME_PATTERN), F.regexp_replace(c, "T", " ").try_cast("timestamp_ntz"))
+    if not strict:
+        return time
+    unreadable = F.raise_error(F.concat(F.lit("unreadable time: "), c)).cast("timestamp_ntz")
+    return F.when(c.isNotNull() & time.isNull(), unreadable).otherwise(time)

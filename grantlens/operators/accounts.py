@@ -96,6 +96,29 @@ def next_free_ids(columns: list[tuple[str, DataFrame, str, bool]]) -> DataFrame:
     return out
 
 
+def new_accounts(parts: DataFrame, staff_roles: DataFrame, first: dict[str, int]) -> DataFrame:
+    """Accounts for new hires, numbered without gaps in order of request_id.
+
+    ``parts`` holds completed profiles cut into parts by request_id (see
+    ``ordered_parts``), ``first`` the next free number of id, user_id and username.
+    Places are counted inside each part, after the sizes of the parts before it.
+    The role is found by its exact name; the lowest id counts, none gives null.
+    """
+    # One row per part.
+    earlier = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select("part", F.coalesce(F.sum("n").over(
+        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("request_id")) - 1
+    roles = bounded_broadcast(staff_roles.groupBy(F.col("name").alias("role")).agg(F.min("id").alias("role_id")),
+                              MAX_CATALOG_ROWS)
+    numbered = (parts.withColumn("place", place).join(F.broadcast(earlier), "part")
+                .withColumn("i", F.col("earlier") + F.col("place")).join(roles, "role", "left"))
+    return numbered.select(
+        "request_id", (F.col("i") + first["id"]).alias("id"),
+        F.format_string("U%04d", F.col("i") + first["user_id"]).alias("user_id"),
+        F.format_string("u%04d", F.col("i") + first["username"]).alias("username"), "role_id", "department", "branch",
+        "position", "seniority", "employment_type", "has_license_binary")
+
+
 def dataset_summary(staff_accounts: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct account user_ids and distinct held labels, in one row."""
     parts = (staff_accounts.select(F.lit("accounts").alias("k"), F.col("user_id").alias("v"))

@@ -88,3 +88,15 @@ def role_transfer_delta(transfers: DataFrame, role_labels: DataFrame) -> DataFra
     change = (F.when(F.col("o") == 0, F.lit("added")).when(F.col("n") == 0, F.lit("removed"))
               .otherwise(F.lit("retained")))
     return both.select("request_id", F.col("label").alias("permission"), change.alias("change"))
+
+
+def grant_drift(scores: DataFrame, held: DataFrame, threshold: float = RECOMMEND_THRESHOLD) -> DataFrame:
+    """Where held labels and recommendations differ: 'surplus' is only held, 'missing' only recommended.
+
+    ``scores`` has (user_id, label, confidence) for every label, ``held`` distinct (user_id, label).
+    """
+    rows = scores.join(held.select("user_id", "label", F.lit(True).alias("held")), ["user_id", "label"], "left")
+    holds, advised = F.col("held").isNotNull(), F.col("confidence") >= threshold
+    return rows.where(holds != advised).select(
+        "user_id", "label", F.when(holds, "surplus").otherwise("missing").alias("change"),
+        round_half_even("confidence").alias("confidence")).distinct()

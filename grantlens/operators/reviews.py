@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.expressions import label, succeeded
 from grantlens.operators.audit import distinct_events, plain_time
+from grantlens.operators.authz import decide
 from grantlens.operators.grants import MAX_CATALOG_ROWS, catalog_entries, role_links
 from grantlens.operators.lookup import bounded_broadcast, lookup_join
 
@@ -166,3 +167,42 @@ def staff_overview(staff_accounts: DataFrame, staff_roles: DataFrame, grants: Da
 
     return rows.select("id", "user_id", "role", *map(count, ("grants", "unused_grants", "conflicts", "events", "denied",
                                                              "anomalies")), "last_access", count("patients"))
+
+
+def replayed_decisions(requests: DataFrame, staff_accounts: DataFrame, staff_roles: DataFrame,
+                       patient_assignments: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Requests whose outcome changes when the subject's claims are replaced by what is stored.
+
+    Role, branch, department and patients come from the account with the
+    subject's user_id (highest id if several); what isn't stored is null.  ``differing``
+    names what differs.  Only the requested patient matters to a decision, so the stored
+    list is reduced to it, and nobody's patients are gathered.
+    """
+    roles = bounded_broadcast(staff_roles.select(F.col("id").alias("role_id"), F.col("name").alias("role")),
+                              MAX_CATALOG_ROWS)
+    stored = (staff_accounts.groupBy("user_id").agg(
+        F.max_by(F.struct("id", "role_id", "branch", "department"), "id").alias("a")).select("user_id", "a.*")
+        .join(roles, "role_id", "left").select(
+            F.col("user_id").alias("__user"), F.col("id").alias("__account"),
+            F.struct("role", "branch", "department").alias("stored")))
+    patients = patient_assignments.select(F.col("user_id").alias("__account"), F.col("patient_id").alias("__patient")
+                                          ).distinct().withColumn("__assigned", F.lit(True))
+    known = requests.join(stored, F.col("subject.user_id") == F.col("__user"), "left").withColumn(
+        "__patient", F.col("resource.patient_id")).join(patients, ["__account", "__patient"], "left")
+    subject = F.col("subject")
+    for name in ("role", "branch", "department"):
+        subject = subject.withField(name, F.col(f"stored.{name}"))
+    own = F.when(F.col("__assigned"), F.array("__patient"))
+    claimed = F.coalesce(F.array_contains("subject.assigned_patients", F.col("__patient")), F.lit(False))
+    differing = F.array_compact(F.array(
+        *[F.when(~F.col(f"subject.{name}").eqNullSafe(F.col(f"stored.{name}")), F.lit(name))
+          for name in ("branch", "department")],
+        F.when(claimed != F.coalesce("__assigned", F.lit(False)), F.lit("patient_assigned")),
+        F.when(~F.col("subject.role").eqNullSafe(F.col("stored.role")), F.lit("role"))))
+    asked = known.select("request_id", "action", "resource", "environment", "requested_at", "subject",
+                         subject.withField("assigned_patients", own).alias("replaced"), differing.alias("differing"))
+    sent = decide(asked, matrix).select(
+        "request_id", "action", "resource", "environment", "requested_at", F.col("subject.user_id").alias("user_id"),
+        F.col("allow").alias("sent_allow"), F.col("replaced").alias("subject"), "differing")
+    return decide(sent, matrix).where(F.col("allow") != F.col("sent_allow")).select(
+        "request_id", "user_id", "sent_allow", F.col("allow").alias("stored_allow"), "differing")

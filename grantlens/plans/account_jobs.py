@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantlens.functions.expressions import license_flag, license_text
 from grantlens.operators import accounts as acc
-from grantlens.plans.common import write_table
+from grantlens.plans.common import ordered_parts, write_table
 from grantlens.plans.grant_reports import GRANT_CTES
 from grantlens.session import new_table_path
 from grantlens.sources import ingest, layouts, legacy
-from grantlens.sources.csv_io import write_csv
+from grantlens.sources.csv_io import column_profile, load_table, write_csv
 from grantlens.sources.landing import progress_path
 from grantlens.sources.merge import merge_into
-from grantlens.sources.profiles import complete_profiles, parse_profile_documents
-from grantlens.sources.tables import Tables
+from grantlens.sources.profiles import complete_profiles, parse_profile_documents, valid_new_user_profiles
+from grantlens.sources.tables import SCHEMAS, Tables
+
+#: Switches that a new account starts with.
+ACCOUNT_FLAGS = ("enabled", "account_non_expired", "account_non_locked", "credentials_non_expired")
 
 LICENSE_SQL_EXPR = ("CASE WHEN lower(trim(CAST({c} AS VARCHAR), ' ' || chr(9) || chr(13) || chr(10)))"
                     " IN ('true', '1', 'yes') THEN 1 ELSE 0 END")
@@ -204,6 +210,50 @@ def export_users_without_credentials(spark: SparkSession, base: str) -> DataFram
 EXPORT_USERS_WITHOUT_CREDENTIALS_SQL = "SELECT * EXCLUDE (password) FROM staff_accounts"
 
 
+#: Tables that arrive as CSV exports.
+EXPORTED_TABLES = ("staff_accounts", "staff_roles", "perm_catalog", "role_perm_links", "extra_grants",
+                   "patient_assignments", "audit_trail")
+
+
+def load_csv_dataset(spark: SparkSession, exports: str, strict: bool = False) -> DataFrame:
+    """Load the source tables from headered CSV into typed tables; return a profile of every column.
+
+    ``exports`` holds a file or folder ``<table>.csv`` for each table.  Passwords are never read or
+    written.  An unreadable time becomes null or, if ``strict``, stops the load.
+    """
+    target = new_table_path(spark, "csv_dataset")
+    profiles = []
+    for name in EXPORTED_TABLES:
+        schema = StructType([field for field in SCHEMAS[name] if field.name != "password"])
+        load_table(spark, f"{exports}/{name}.csv", schema, strict).write.parquet(f"{target}/{name}.parquet")
+        loaded = spark.read.schema(schema).parquet(f"{target}/{name}.parquet")
+        profiles.append(column_profile(loaded).select(F.lit(name).alias("source_table"), "*"))
+    return reduce(DataFrame.union, profiles)
+
+
+def onboard_new_hires(spark: SparkSession, base: str) -> DataFrame:
+    """New staff accounts for all valid new-hire profiles, numbered from the next free ids.
+
+    Writes the account table with the hires appended, without passwords, and
+    sets invalid profiles aside.
+    """
+    t = Tables(spark, base)
+    requests = t.profile_requests.where(F.col("kind") == "new_user")
+    parsed = parse_profile_documents(requests)
+    write_table(spark, parsed.where(~F.col("valid")).drop("both_valid"), "quarantine_new_user")
+    parts = ordered_parts(spark, valid_new_user_profiles(requests), ["request_id"], "new_hires")
+    free = acc.next_free_ids([(name, t.staff_accounts, name, name == "id") for name in ("id", "user_id", "username")])
+    hires = write_table(spark, acc.new_accounts(
+        parts, t.staff_roles, {r["column"]: r["next_id"] for r in free.collect()}), "hires")
+    added = hires.join(requests.select("request_id", F.col("submitted_at").alias("created_at")), "request_id").select(
+        "*", license_text("has_license_binary").alias("has_license"),
+        *[F.lit(True).alias(flag) for flag in ACCOUNT_FLAGS])
+    accounts = t.staff_accounts.drop("password")
+    write_table(spark, accounts.unionByName(added.drop("request_id", "has_license_binary"), allowMissingColumns=True),
+                "staff_accounts")
+    return hires
+
+
 def merge_extra_grants(spark: SparkSession, base: str) -> DataFrame:
     """Merge the individual-grant batch into a new stored table, without duplicates."""
     batch = Tables(spark, base).extra_grants

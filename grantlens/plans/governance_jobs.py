@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from grantlens.operators import authz as z
 from grantlens.operators import grants as g
 from grantlens.operators import reviews as rv
 from grantlens.operators import sequences as sq
+from grantlens.operators.pseudonyms import number_pseudonym, text_pseudonym
 from grantlens.plans.audit_reports import SCORED_CTES
 from grantlens.plans.authz_reports import DECIDE_ACCESS_REQUESTS_SQL
 from grantlens.plans.common import REVIEW_AS_OF, REVIEW_LOOKBACK_DAYS, ordered_parts, write_table
 from grantlens.plans.grant_reports import GRANT_CTES
+from grantlens.session import new_table_path
 from grantlens.sources.legacy import legacy_grants_labelled
 from grantlens.sources.tables import Tables
 
@@ -216,3 +219,50 @@ SELECT a.id, a.user_id, (SELECT max(r.name) FROM staff_roles r WHERE r.id = a.ro
   coalesce(x.events, 0) AS events, coalesce(x.denied, 0) AS denied, coalesce(x.anomalies, 0) AS anomalies, x.last_access,
   (SELECT count(DISTINCT p.patient_id) FROM patient_assignments p WHERE p.user_id = a.id) AS patients
 FROM staff_accounts a LEFT JOIN acts x ON x.user_id = a.user_id"""
+
+
+def replay_with_stored_identity(spark: SparkSession, base: str) -> DataFrame:
+    """Requests that are decided otherwise with the subject's stored identity; writes the findings table."""
+    t = Tables(spark, base)
+    found = rv.replayed_decisions(t.access_requests, t.staff_accounts, t.staff_roles, t.patient_assignments,
+                                  g.role_matrix(t.staff_roles, t.role_perm_links, t.perm_catalog))
+    return write_table(spark, found, "stale_identity_findings")
+
+
+#: Columns that the shared copies leave out.
+PRIVATE_COLUMNS = {"staff_accounts": ("username", "email", "password"), "extra_grants": (), "patient_assignments": (),
+                   "audit_trail": ("resource_id", "ip_address", "user_agent")}
+
+
+def publish_pseudonymised_dataset(spark: SparkSession, base: str, secret: str | None = None,
+                                  target: str | None = None) -> DataFrame:
+    """Write copies of the staff, grant, patient and audit tables that can be shared.
+
+    The same ``secret`` gives the same pseudonyms; without one, a new secret is
+    drawn and forgotten, so nobody can repeat them.  ``target`` is a new folder for the copies.
+    Returns what the copies hold about each pseudonym.
+    """
+    secret = secret or secrets.token_hex(32)
+    target = target or new_table_path(spark, "shared_dataset")
+    t = Tables(spark, base)
+    account, person = "account", "person"
+    replaced = {"staff_accounts": {"id": number_pseudonym(secret, account, "id"), "user_id": text_pseudonym(secret, person, "user_id")},
+                "extra_grants": {"user_id": number_pseudonym(secret, account, "user_id")},
+                "patient_assignments": {"user_id": number_pseudonym(secret, account, "user_id"),
+                                        "patient_id": text_pseudonym(secret, "patient", "patient_id")},
+                "audit_trail": {"user_id": text_pseudonym(secret, person, "user_id")}}
+    for name, columns in replaced.items():
+        getattr(t, name).drop(*PRIVATE_COLUMNS[name]).withColumns(columns).write.parquet(f"{target}/{name}.parquet")
+    copies = Tables(spark, target)
+
+    def per_account(name: str, count: str) -> DataFrame:
+        return getattr(copies, name).groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias(count))
+
+    held = (copies.staff_accounts.select("id", "user_id").join(per_account("extra_grants", "individual_grants"), "id", "left")
+            .join(per_account("patient_assignments", "assignments"), "id", "left")
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("accounts"), F.sum("individual_grants").alias("individual_grants"),
+                                    F.sum("assignments").alias("assignments")))
+    events = copies.audit_trail.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+    counts = ("accounts", "individual_grants", "assignments", "events")
+    return held.join(events, "user_id", "full_outer").select(
+        F.col("user_id").alias("pseudonym"), *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts])

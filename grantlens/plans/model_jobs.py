@@ -290,3 +290,14 @@ def recommend_job_transfers(spark: SparkSession, base: str) -> DataFrame:
     return (rc.rank_permissions(delta, ["request_id", "change"])
             .select("request_id", "change", "permission", "permission_id", "confidence",
                     "strategy", "rank"))
+
+
+def grant_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Labels that accounts hold without the recommender's advice, and the reverse.
+
+    Uses the saved model if it fits the present tables, else fits and saves one.
+    """
+    t = Tables(spark, base)
+    scores = save_model(spark, base).score(_profiles(t), "user_id")
+    held = g.held_labels(t.staff_accounts, t.role_perm_links, t.extra_grants, t.perm_catalog)
+    return rc.grant_drift(scores, held)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grantlens.functions.expressions import event_time
 from grantlens.sources.tables import SCHEMAS
 
 #: Text layout of timestamps in CSV files (microseconds, no zone).
@@ -39,3 +41,28 @@ def write_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as headered CSV (no index column) and return the rows read back."""
     df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
     return scan_csv(spark, path, df.schema)
+
+
+def load_table(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
+    """Read a headered CSV file or folder into the types of ``schema``.
+
+    A time that can't be read becomes null or, if ``strict``, stops the load.
+    """
+    times = {field.name for field in schema if isinstance(field.dataType, T.TimestampNTZType)}
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in times else f.dataType) for f in schema])
+    rows = scan_csv(spark, path, as_text)
+    return rows.select(*[event_time(F.col(f"`{name}`"), strict).alias(name) if name in times else F.col(f"`{name}`")
+                         for name in schema.names])
+
+
+def column_profile(table: DataFrame) -> DataFrame:
+    """Rows, nulls and exact number of distinct values of each column, also of an empty table.
+
+    Equal values are counted together before they are shuffled, so a value that most rows share is no burden.
+    """
+    text = table.select(*[F.col(f"`{name}`").cast("string").alias(name) for name in table.columns])
+    values = text.unpivot([], text.columns, "column", "value").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    none = table.sparkSession.createDataFrame([(name, None, 0) for name in table.columns], values.schema)
+    return values.union(none).groupBy("column").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count_distinct("value").alias("distinct_values"))

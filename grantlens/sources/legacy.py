@@ -11,22 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.functions.expressions import label, license_flag, license_text
+from grantlens.functions.expressions import event_time, label, license_flag, license_text
 from grantlens.operators.accounts import fill_profile_defaults
 from grantlens.operators.grants import MAX_CATALOG_ROWS
 from grantlens.operators.lookup import bounded_broadcast
 
-#: Accepted event-time text: date, space or 'T', time, optional 1-6 fraction digits.
-LEGACY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
-
-
-def parse_legacy_time(text: str = "timestamp"):
-    """timestamp_ntz from text in the accepted shape; anything else gives null."""
-    c = F.col(text)
-    normalised = F.regexp_replace(c, "T", " ")
-    return F.when(c.rlike(LEGACY_TIME_PATTERN), normalised.try_cast("timestamp_ntz"))
-
-
 def legacy_staff_profiles(legacy_staff: DataFrame) -> DataFrame:
     """One unified profile per legacy user_id (repeated rows are copies)."""
     one = legacy_staff.dropDuplicates(["user_id"])
@@ -51,14 +40,7 @@ def legacy_grants_labelled(legacy_grants: DataFrame, perm_catalog: DataFrame) ->
 def legacy_access_events(legacy_access_log: DataFrame) -> DataFrame:
     """The flat log with ``allowed`` from ``success`` and leniently parsed times."""
     return (legacy_access_log
-            .withColumn("event_time", parse_legacy_time("timestamp"))
+            .withColumn("event_time", event_time("timestamp"))
             .select("log_id", "user_id", "resource_type", "action", label().alias("label"),
                     F.col("success").alias("allowed"), "event_time",
                     F.hour("event_time").alias("hour")))
-
-
-def unify_outcome(audit: DataFrame) -> DataFrame:
-    """Name the outcome column ``allowed``, taking ``success`` when it is absent."""
-    if "allowed" in audit.columns:
-        return audit
-    return audit.withColumnRenamed("success", "allowed")
