@@ -48,6 +48,8 @@ SCORE_CHUNK = 8
 PROFILES_PER_TASK = 20_000
 #: Memory for the per-level node statistics of a forest fit (fewer passes per level).
 FIT_MEMORY_MB = 1024
+#: Encoded features are 0 or 1, so one split decides each.
+FEATURE_VALUES = 2
 
 
 def split_train_test(accounts: DataFrame, seed: int = DEFAULT_SEED,
@@ -152,7 +154,7 @@ class PermissionRecommender:
         """(key..., label, confidence) for every profile row and every label."""
         keys = [key] if isinstance(key, str) else list(key)
         distinct = profiles.select(*FEATURE_FIELDS).distinct()
-        enc = encode(self.encoder, distinct).cache()
+        enc = encode(self.encoder, distinct).checkpoint()
         n_profiles = enc.count()
         # Few distinct profiles need few tasks: each task applies whole forests.
         wanted = max(1, n_profiles // PROFILES_PER_TASK + 1)
@@ -249,7 +251,8 @@ def fit_recommender(train_profiles: DataFrame, label_sets: DataFrame, labels: li
         rf = RandomForestClassifier(featuresCol="features", labelCol="y", weightCol="w",
                                     numTrees=num_trees, maxDepth=MAX_DEPTH,
                                     featureSubsetStrategy="sqrt", seed=seed,
-                                    maxMemoryInMB=FIT_MEMORY_MB)
+                                    maxMemoryInMB=FIT_MEMORY_MB, maxBins=FEATURE_VALUES,
+                                    cacheNodeIds=True, checkpointInterval=-1)
         return lab, rf.fit(rows)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

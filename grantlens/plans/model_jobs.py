@@ -223,8 +223,7 @@ def evaluate_recommender(spark: SparkSession, base: str) -> DataFrame:
     held = g.held_labels(t.staff_accounts, t.role_perm_links, t.extra_grants, t.perm_catalog)
     truth = held.join(test.select("user_id"), "user_id", "left_semi").where(
         F.col("label").isin(*model.labels))
-    outcomes = mx.pair_outcomes(truth, predicted).cache()
-    outcomes.count()  # fill the cache once: three reports below read it
+    outcomes = write_table(spark, mx.pair_outcomes(truth, predicted), "prediction_outcomes")
     counts = mx.label_counts(outcomes, model.labels)
     per_label = mx.label_report(counts).withColumnRenamed("label", "scope")
     avgs = mx.average_metrics(counts, outcomes, test).withColumnRenamed("average", "scope")
