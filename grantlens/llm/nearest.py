@@ -4,7 +4,7 @@ A neighbour of a neighbour is likely to be a neighbour.  The graph starts from
 blocks of vectors on the same side of random planes.  Each round then joins
 every vector's neighbour list with the vectors, compares the neighbours with
 each other, and keeps the nearest.  A query walks the graph greedily from where
-it stands: the nearest vectors found so far are expanded until none is new.
+it stands: the few nearest vectors found so far are followed, until none in view is left.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from grantlens.plans.common import write_table
 DEGREE, VIEW = 32, 120
 #: Random divisions into blocks, vectors in a block, and rounds of descent.
 DIVISIONS, BLOCK, ROUNDS = 12, 2048, 3
-#: Expansions of a query before the search must have come to rest.
-MOST_HOPS = 64
+#: Nodes in view that a query follows in one hop.
+EXPANDED = 20
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -125,6 +125,35 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.drop_columns(["q", "v"]).append_column("far", pa.array(far))
 
 
+def walk(spark: SparkSession, starts: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Greedy search from each start (node, v): the nodes (a, b, far) that it ends with in view.
+
+    Each hop follows the links of the few nearest nodes that are still open, and
+    measures the nodes found there that the search has not met before.  It ends
+    when no node in view is open.  What a search has met and has in view is one
+    row, bounded by its own path.
+    """
+    state = write_table(spark, starts.select(
+        F.col("node").alias("a"), F.col("v").alias("q"), F.array("node").alias("met"),
+        F.array(F.struct(F.lit(0.0).alias("far"), F.col("node").alias("b"), F.lit(False).alias("done"))).alias("view")), "walk")
+    still_open = F.exists("view", lambda n: ~n["done"])
+    while not state.where(still_open).isEmpty():
+        nearest = F.slice(F.transform(F.filter("view", lambda n: ~n["done"]), lambda n: n["b"]), 1, EXPANDED)
+        moving = state.withColumn("followed", nearest)
+        around = (moving.select("a", F.explode("followed").alias("node")).join(links, "node")
+                  .groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("around")))
+        moving = write_table(spark, moving.join(around, "a", "left").withColumn(
+            "fresh", F.array_except(F.coalesce("around", F.array().cast("array<bigint>")), "met")).drop("around"), "walk")
+        measured = (moving.select("a", "q", F.explode("fresh").alias("node")).join(nodes, "node")
+                    .select("a", F.col("node").alias("b"), "q", "v").mapInArrow(_measured, "a long, b long, far double")
+                    .groupBy("a").agg(F.collect_list(F.struct("far", "b", F.lit(False).alias("done"))).alias("new")))
+        kept = F.transform("view", lambda n: n.withField("done", n["done"] | F.array_contains("followed", n["b"])))
+        both = F.array_sort(F.concat(kept, F.coalesce("new", F.slice("view", 1, 0))))
+        state = write_table(spark, moving.join(measured, "a", "left").select(
+            "a", "q", F.concat("met", "fresh").alias("met"), F.slice(both, 1, VIEW).alias("view")), "walk")
+    return state.select("a", F.inline("view")).select("a", "b", "far")
+
+
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, every: int = 100, k: int = 10,
                     id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors of each vector whose id is divisible by ``every``.
@@ -147,22 +176,11 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, every: int = 100, k
     members = write_table(spark, rows.join(nodes, "v").select("id", "node"), "members")
     graph = neighbour_graph(spark, nodes, dimension)
     links = write_table(spark, graph.select("a", "b").union(_nearest_rows(
-        graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "far"), "a", 2 * DEGREE).select("a", "b")).distinct(),
-        "links")
+        graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "far"), "a", 2 * DEGREE).select("a", "b"))
+        .groupBy(F.col("a").alias("node")).agg(F.collect_set("b").alias("near")), "links")
 
     asked = members.where(F.col("id") % every == 0)
-    queries = nodes.join(asked.select("node").distinct(), "node").select(F.col("node").alias("a"), F.col("v").alias("q"))
-    view = queries.select("a", F.col("a").alias("b"), F.lit(0.0).alias("far"), F.lit(False).alias("done"))
-    for _ in range(MOST_HOPS):
-        fresh = (view.where("not done").select(F.col("a").alias("q_id"), F.col("b").alias("from"))
-                 .join(links, F.col("from") == F.col("a")).select(F.col("q_id").alias("a"), "b").distinct()
-                 .join(view.select("a", "b"), ["a", "b"], "left_anti"))
-        measured = (fresh.join(queries, "a").join(nodes.withColumnRenamed("node", "b"), "b").select("a", "b", "q", "v")
-                    .mapInArrow(_measured, "a long, b long, far double"))
-        view = write_table(spark, _nearest_rows(view.withColumn("done", F.lit(True)).union(
-            measured.withColumn("done", F.lit(False))), "a", VIEW), "view")
-        if view.where("not done").isEmpty():
-            break
+    view = walk(spark, nodes.join(asked.select("node").distinct(), "node"), nodes, links)
     first = members.withColumn("n", F.row_number().over(Window.partitionBy("node").orderBy("id"))).where(
         F.col("n") <= k + 1).drop("n")
     found = (asked.select(F.col("id").alias("query_id"), F.col("node").alias("a")).join(view, "a")
