@@ -1,9 +1,10 @@
 """Main text of web pages by wrappers learnt from pages of the same host.
 
 A page is a stream of text slots, each named by the elements around it.  Pages of
-a host are aligned one after another into one expression without unions: slots
-that every page has, optional ones, and repeated ones.  The wrapper says which
-slots carry the article; what it marks as frame is left out of every page.
+a host are aligned into one expression without unions: slots that every page has,
+optional ones, and repeated ones.  The names of a wrapper's slots tell the article
+from the frame around it, the same way for all pages of a host; blocks outside
+articles that most pages repeat are frame too.
 """
 
 from __future__ import annotations
@@ -39,15 +40,32 @@ FRAME_WORDS = frozenset(
     "subscribe taboola toolbar widget".split())
 #: Pages that must hold the same block before it can count as part of the frame.
 LEAST_PAGES = 3
-#: Parts in which the pages of a host are aligned before the parts are.
-PARTS = 32
+#: Names of blocks that say nothing about what a section holds.
+BLOCK_WORDS = frozenset("area articles bar block box buttons container content form group icons items links list "
+                        "panel posts section stories thread top bottom wrap wrapper".split())
+#: Streams of a host that are aligned in one task; more are aligned in several levels.
+GROUP = 64
 
-_SILENT = re.compile(rf"<!--.*?(?:-->|$)|<({'|'.join(SILENT)})\b[^>]*>.*?(?:</\1\s*>|$)", re.S | re.I)
+_SILENT = re.compile(rf"<!--.*?(?:-->|$)|<({'|'.join(SILENT)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/a-zA-Z][^>]*(?:>|$)""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile("[a-z]+")
 
 
+def holder_words(tag: str, attributes: str) -> list[str]:
+    """Words in an element's class, id and role.
+
+    The id of a section is often made from its heading, such as related-work.  It
+    counts only if all its words are names of frames or blocks.
+    """
+    words: set[str] = set()
+    for attribute, value in _NAMES.findall(attributes):
+        found = set(_WORD.findall(value.lower()))
+        if tag != "section" or attribute.lower() != "id" or found <= FRAME_WORDS | BLOCK_WORDS:
+            words |= found
+    return sorted(words)
+
+
 def text_slots(html: str) -> list[tuple[str, str]]:
     """Blocks of text in page order, each with the name of its slot."""
     html = _SILENT.sub(" ", html)
@@ -72,8 +90,7 @@ def text_slots(html: str) -> list[tuple[str, str]]:
         if name not in HOLDERS:
             leaf = "" if tag[1] or name == "br" else name
         elif not tag[1]:
-            words = sorted({w for m in _NAMES.finditer(tag[3]) for w in _WORD.findall(m[1].lower())})
-            path.append((name, ".".join([name, *words])))
+            path.append((name, ".".join([name, *holder_words(name, tag[3])])))
             leaf = ""
         elif any(name == held for held, _ in path):
             while path.pop()[0] != name:
@@ -113,14 +130,17 @@ def within_article(name: str) -> str:
 
 
 def is_frame(name: str) -> bool:
-    """Whether a slot lies in a menu, header, notice, advert, comment or the like."""
+    """Whether a slot lies in a menu, header, notice, advert, comment or the like.
+
+    A header inside an article holds its headline.
+    """
     holders = name.split("/")[:-1]
     inside = False
     for holder in holders:
         tag, *words = holder.split(".")
         if tag in ("article", "main"):
             inside = True
-        elif tag in FRAME_TAGS and not (inside and tag == "header") or FRAME_WORDS & set(words):
+        elif ({tag} & FRAME_TAGS | FRAME_WORDS & set(words)) - ({"header"} if inside else set()):
             return True
     return False
 
@@ -173,10 +193,13 @@ def learn_wrappers(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """
     read = write_table(spark, pages.select("host", "html").mapInArrow(
         _streams, "host string, stream string, blocks array<long>"), "page_streams")
-    part = F.pmod(F.xxhash64("stream"), F.lit(PARTS))
-    wrappers = (read.select("host", "stream").distinct().groupBy("host", part).applyInArrow(
-        _aligned, "host string, stream string").groupBy("host").applyInArrow(
-        _aligned, "host string, stream string"))
+    wrappers, parts = write_table(spark, read.select("host", "stream").distinct(), "streams"), 0
+    while parts != 1:
+        largest = wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+        parts = max(1, -(-largest // GROUP))
+        wrappers = write_table(spark, wrappers.groupBy(
+            "host", F.pmod(F.xxhash64("stream"), F.lit(parts))).applyInArrow(
+            _aligned, "host string, stream string"), "wrapper_parts")
     pages_of = read.groupBy("host").agg(F.count("*").alias("pages"))
     constant = (read.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").agg(
         F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).join(pages_of, "host").where("2 * n > pages")
