@@ -82,7 +82,8 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Every page as read back from the web archives that hold it."""
     paths = write_table(spark, write_archives(
         spark, _table(spark, base, "pages"), archive_folder(spark)), "archive_paths")
-    return read_archives(spark, paths).drop("payload", "url")
+    return read_archives(spark, paths).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def nearest_vector_report(spark: SparkSession, base: str) -> DataFrame:
