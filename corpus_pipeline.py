@@ -21,26 +21,39 @@ from grantlens.plans.common import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject: null and empty texts, and those without an id, go too."""
     return docs.join(quality_verdicts(spark, docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Null and empty texts are alike to nothing and stay; documents without an id go.
+    """
     return docs.join(near_duplicate_groups(spark, docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def hide_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data in the texts."""
-    return hide_personal_data(spark, docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data in the texts; a column ``n_chars`` is brought up to date if there is one.
+
+    Null and empty texts and repeated rows stay; other columns are kept as they are.
+    """
+    hidden = hide_personal_data(spark, docs)
+    if "n_chars" not in docs.columns:
+        return hidden
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources; every document stays at least once."""
-    copies = mix_sources(spark, docs).where("copies > 1").groupBy("doc_id").agg(
+    """Repeat documents of small sources; every document stays at least once.
+
+    Null texts and sources are kept, and other columns may have any names.
+    """
+    copies = mix_sources(spark, docs).where("copies > 1").groupBy(F.col("doc_id").alias("mixed_id")).agg(
         F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id", "left").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))).select(docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(copies, F.col("row.doc_id") == F.col("mixed_id"), "left").select(
+        "row", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
