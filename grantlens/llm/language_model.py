@@ -1,23 +1,24 @@
 """A log-bilinear language model, trained by noise-contrastive estimation.
 
-The model predicts the class of the next word from the two words before it:
-their vectors, each scaled by its place, add up to a prediction that is compared
-with every class vector.  Frequent words are classes of their own; others
-share a class with words of the same ending and are told apart inside it by
-their counts.  So each word, also an unseen one, has a normalised probability.
+The two words before a token, their vectors added up, predict the class of the
+token and then the word inside its class.  Frequent words have vectors of their
+own; there are more of them the larger the corpus.  Other words share a vector
+with words of the same ending and are told apart by their counts.  So each word,
+also an unseen one, has a normalised probability.
 
 Texts are read once.  Each slice of texts becomes a row with its distinct words
-and its texts as numbers into them; word counts meet the slices by joins.
+and its texts as numbers into them.  Training goes over all slices in parallel
+tasks, each from the same vectors, and averages what they learned a few times.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,23 @@ from pyspark.sql import functions as F
 from grantlens.llm.words import slices, split_words
 from grantlens.plans.common import write_table
 
-#: Classes: frequent words, endings, and one for all other endings.
-FREQUENT, ENDINGS = 39, 24
-CLASSES = FREQUENT + ENDINGS + 1
-#: Length of the class vectors, training steps, examples in a step, noise words for each.
-WIDTH, STEPS, EXAMPLES, NOISE = 16, 1500, 2048, 8
+#: Length of the vectors, examples in a step, and noise words for each example.
+WIDTH, EXAMPLES, NOISE = 16, 1024, 5
+#: How often tasks average their vectors, and the least steps on a slice in between; short slices are repeated.
+ROUNDS, LEAST_STEPS = 3, 400
+#: Most classes of frequent words, each of as many words: bounds the vectors every task holds.
+MOST_CLASSES = 256
+#: Slices that one task learns from.
+SLICES_A_TASK = 5
 #: Text bytes in a slice.
 SLICE = 12 << 20
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0xE5D)
 
-_SLICE_SCHEMA = ("slice long, ids array<long>, sizes array<int>, tokens binary, words array<long>, "
-                 "endings array<int>, counts array<long>")
+_SLICE_SCHEMA = "ids array<long>, sizes array<int>, tokens binary, words array<long>, endings array<int>, counts array<int>"
+_LEARNED_SCHEMA = "weight binary, change binary"
+_SCORE_SCHEMA = ("id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                 "base_score double, score double")
 
 
 def held_out(doc_id: int) -> bool:
@@ -49,9 +55,9 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, endings, sizes = [], [], []
         for batch in slices(iter([large]), "text"):
             words = split_words(batch.column("text"), lower=True)
-            data = np.concatenate((np.zeros(1, np.uint8), words.data))
-            data = np.where((data > 64) & (data < 91), data + 32, data)
-            last, before = data[words.end], np.where(words.end - words.start > 1, data[words.end - 1], 0)
+            data = np.where((words.data > 64) & (words.data < 91), words.data + 32, words.data)
+            last = data[words.end - 1].astype(np.int32)
+            before = np.where(words.end - words.start > 1, data[words.end - 2], 0)
             at = words.first[1:]
             hashes.append(np.insert(words.hash, at, END))
             endings.append(np.insert(before.astype(np.int32) * 256 + last, at, 0))
@@ -61,141 +67,254 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first, number = np.unique(tokens, return_index=True, return_inverse=True)
         train = np.repeat([not held_out(i) for i in ids], size)
         counts = np.bincount(number[train], minlength=len(words))
-        row = [[ids[0]], [ids], [size], [pa.compress(number.astype("<u4").tobytes(), "zstd", asbytes=True)],
-               [words.view(np.int64)], [ending[first]], [counts]]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()),
-                 pa.list_(pa.int32()), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds, strict=True)],
-                                         names=["slice", "ids", "sizes", "tokens", "words", "endings", "counts"])
+        row = {"ids": ([ids], pa.list_(pa.int64())), "sizes": ([size], pa.list_(pa.int32())),
+               "tokens": ([pa.compress(number.astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()),
+               "words": ([words.view(np.int64)], pa.list_(pa.int64())),
+               "endings": ([ending[first]], pa.list_(pa.int32())), "counts": ([counts], pa.list_(pa.int32()))}
+        yield pa.RecordBatch.from_arrays([pa.array(*x) for x in row.values()], names=list(row))
+
+
+def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of each value among the sorted known ones, or -1."""
+    if not len(known):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[at] == values, at, -1)
 
 
 @dataclass
-class Classes:
-    """Which class a word belongs to, and the size of each class."""
+class Vocabulary:
+    """Units that have vectors: ``side`` classes of ``side`` frequent words each, then ``side`` groups of other words.
 
+    ``counts`` and ``kinds`` hold the training tokens and distinct words of each unit.
+    """
+
+    side: int
     words: np.ndarray
+    places: np.ndarray
     endings: np.ndarray
-    tokens: np.ndarray
+    counts: np.ndarray
     kinds: np.ndarray
 
-    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        found = np.full(len(words), CLASSES - 1)
-        for values, known, base in ((endings, self.endings, FREQUENT), (words, self.words, 0)):
-            order = np.argsort(known)
-            at = order[np.minimum(np.searchsorted(known, values, sorter=order), len(known) - 1)] if len(known) else 0
-            if len(known):
-                found = np.where(known[at] == values, at + base, found)
-        return found
+    @property
+    def frequent(self) -> int:
+        return self.side ** 2
 
-    def within(self, kind: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of a word's share of its class; unseen words get half a count."""
-        share = np.log10((counts + 0.5) / (self.tokens[kind] + 0.5 * (self.kinds[kind] + 1)))
-        return np.where(kind < len(self.words), 0.0, share)
+    def units(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        word, group = _find(self.words, words), _find(self.endings, endings)
+        other = self.frequent + np.where(group < 0, self.side - 1, group)
+        return np.where(word < 0, other, self.places[word] if len(self.places) else 0)
 
+    def classes(self, units: np.ndarray) -> np.ndarray:
+        return np.where(units < self.frequent, units // self.side, units - self.frequent + self.side)
 
-def _decoded(row: dict) -> np.ndarray:
-    n = int(np.sum(row["sizes"]))
-    return np.frombuffer(pa.decompress(row["tokens"], 4 * n, "zstd", asbytes=True), "<u4")
+    def class_counts(self) -> np.ndarray:
+        """Training tokens of each class; groups of other words have half a token more, for unseen words."""
+        return np.concatenate((self.counts[:self.frequent].reshape(self.side, -1).sum(axis=1),
+                               self.counts[self.frequent:] + 0.5))
 
 
-def _contexts(kinds: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
-    """Cell of each token in the table of (word before last, last word, word) classes."""
-    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    one = np.concatenate(([end], kinds[:-1]))
-    one[starts] = end
-    two = np.concatenate(([end], one[:-1]))
-    two[starts] = end
-    return (two * CLASSES + one) * CLASSES + kinds
+def vocabulary(seen: DataFrame, total: int) -> Vocabulary:
+    """Choose the units from the words (word, ending, n) seen in training; their number grows with the tokens."""
+    side = min(MOST_CLASSES, max(4, 2 ** round(math.log2(2 * math.sqrt(max(total, 1))) / 2)))
+    top = seen.orderBy(F.desc("n"), "word").limit(side ** 2).toPandas()
+    last = top.iloc[-1] if len(top) else {"n": 0, "word": 0}
+    n, word = int(last["n"]), int(last["word"])
+    rest = seen.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word))).groupBy("ending").agg(
+        F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas().sort_values(["n", "ending"], ascending=False)
+    named = rest[:side - 1].sort_values("ending")
+    others = rest[side - 1:]
+    counts, kinds = np.zeros(side ** 2 + side), np.zeros(side ** 2 + side)
+    for values, column in ((counts, "n"), (kinds, "kinds")):
+        values[side ** 2:side ** 2 + len(named)] = named[column]
+        values[-1] = others[column].sum()
+    top = top.sort_values(["ending", "word"])
+    counts[:len(top)] = top["n"]
+    order = np.argsort(top["word"].to_numpy())
+    return Vocabulary(side, top["word"].to_numpy()[order], order, named["ending"].to_numpy(), counts, kinds)
+
+
+class Model:
+    """Vectors of the words before (two sets), of the classes and of the frequent words, as rows of one matrix.
+
+    The first entry of a class or word vector is its bias, as that of each context is 1.
+    """
 
+    def __init__(self, known: Vocabulary, seed: int = 7):
+        self.known = known
+        self.start = len(known.counts)
+        self.class_row = 2 * (self.start + 1)
+        self.word_row = self.class_row + 2 * known.side
+        shape = self.word_row + known.frequent, WIDTH
+        self.vectors = np.random.default_rng(seed).normal(0, 0.1, shape).astype(np.float32)
+        self.vectors[:self.class_row, 0] = 0
+        self.class_share = known.class_counts() / known.class_counts().sum()
+        inside = known.counts[:known.frequent].reshape(known.side, -1)
+        self.word_share = (inside / np.maximum(inside.sum(axis=1, keepdims=True), 1)).ravel()
+        with np.errstate(divide="ignore"):
+            self.vectors[self.class_row:, 0] = np.maximum(
+                np.log(np.concatenate((self.class_share, self.word_share))), -1e4)
+
+    def contexts(self, units: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the vectors of the word before last and the last word, for each token."""
+        starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+        one = np.concatenate(([self.start], units[:-1]))
+        one[starts] = self.start
+        two = np.concatenate(([self.start], one[:-1]))
+        two[starts] = self.start
+        return two, one + self.start + 1
+
+    def predicted(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
+        found = self.vectors[two] + self.vectors[one]
+        found[:, 0] = 1
+        return found
 
-def _counted(classes: Classes):
-    """Count the class triples of all training documents of a task."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                kind = classes.of(np.array(row["words"]), np.array(row["endings"]))
-                sizes = np.array(row["sizes"])
-                end = int(classes.of(np.array([int(END)]), np.zeros(1, int))[0])
-                cell = _contexts(kind[_decoded(row)], sizes, end)
-                cells += np.bincount(cell[np.repeat([not held_out(i) for i in row["ids"]], sizes)],
-                                     minlength=len(cells))
-        found = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(cells[found])], names=["cell", "n"])
-    return count
-
-
-def train(cells: np.ndarray, counts: np.ndarray, seed: int = 7) -> np.ndarray:
-    """Fit the model to counted class triples; returns log10 P(class | two classes before).
-
-    Noise-contrastive estimation tells true next classes from ones drawn by
-    frequency, so no step sums over all classes.  The result is normalised once
-    for all contexts by a matrix product.
-    """
-    draw = np.random.default_rng(seed)
-    two, one, target = cells // CLASSES ** 2, cells // CLASSES % CLASSES, cells % CLASSES
-    frequency = np.bincount(target, counts, CLASSES) + 0.5
-    frequency /= frequency.sum()
-    noise_log = np.log(NOISE * frequency)
-    total = np.cumsum(counts / counts.sum()) if len(counts) else np.zeros(0)
-    noise_total = np.cumsum(frequency)
-    context = draw.normal(0, 0.1, (2, CLASSES, WIDTH))
-    vectors, bias = draw.normal(0, 0.1, (CLASSES, WIDTH)), np.log(frequency)
-    scales = [np.full_like(x, 1e-2) for x in (context, vectors, bias)]
-    for _ in range(STEPS if len(cells) else 0):
-        at = np.minimum(np.searchsorted(total, draw.random(EXAMPLES)), len(cells) - 1)
-        noise = np.minimum(np.searchsorted(noise_total, draw.random((EXAMPLES, NOISE))), CLASSES - 1)
-        words = np.concatenate((target[at][:, None], noise), axis=1)
-        predicted = context[0, two[at]] + context[1, one[at]]
-        chosen = vectors[words]
-        score = np.einsum("nd,nkd->nk", predicted, chosen) + bias[words] - noise_log[words]
-        error = -1 / (1 + np.exp(-score))
-        error[:, 0] += 1
-        steps = [np.zeros_like(x) for x in (context, vectors, bias)]
-        back = np.einsum("nk,nkd->nd", error, chosen)
-        np.add.at(steps[0][0], two[at], back)
-        np.add.at(steps[0][1], one[at], back)
-        np.add.at(steps[1], words, error[:, :, None] * predicted[:, None, :])
-        np.add.at(steps[2], words, error)
-        for value, step, scale in zip((context, vectors, bias), steps, scales, strict=True):
-            step /= EXAMPLES
-            scale += step * step
-            value += 0.1 * step / np.sqrt(scale)
-    logits = (context[0][:, None, :] + context[1][None, :, :]).reshape(-1, WIDTH) @ vectors.T + bias
+    def learn(self, two: np.ndarray, one: np.ndarray, units: np.ndarray, squares: np.ndarray,
+              weight: np.ndarray, draw: np.random.Generator, rate: float) -> None:
+        """One step: tell the tokens' true classes and words from ones drawn by frequency."""
+        known, n = self.known, len(units)
+        own = known.classes(units)
+        classes = np.column_stack((own, draw.choice(2 * known.side, (n, NOISE), p=self.class_share)))
+        frequent = units < known.frequent
+        inside = np.where(frequent, own, 0)
+        low, high = self._total[inside * known.side], self._total[(inside + 1) * known.side]
+        drawn = np.searchsorted(self._total, low[:, None] + draw.random((n, NOISE)) * (high - low)[:, None], "right") - 1
+        first = (inside * known.side)[:, None]
+        words = np.column_stack((np.where(frequent, units, 0), np.clip(drawn, first, first + known.side - 1)))
+        rows = np.concatenate((classes + self.class_row, words + self.word_row), axis=1)
+        expected = np.log(NOISE * np.concatenate((self.class_share[classes], self.word_share[words]), axis=1) + 1e-30)
+        context, chosen = self.predicted(two, one), self.vectors[rows]
+        score = (chosen @ context[:, :, None])[:, :, 0] - expected
+        error = (-1 / (1 + np.exp(-np.clip(score, -30, 30)))).astype(np.float32)
+        error[:, [0, NOISE + 1]] += 1
+        error[:, NOISE + 1:] *= frequent[:, None]
+        back = (error[:, None, :] @ chosen)[:, 0]
+        back[:, 0] = 0
+        at = np.concatenate((two, one, rows.ravel()))
+        steps = np.concatenate((back, back, (error[:, :, None] * context[:, None, :]).reshape(-1, WIDTH)))
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+        step, at = np.add.reduceat(steps[order], first, axis=0), at[first]
+        squares[at] += step * step
+        self.vectors[at] += rate * step / np.sqrt(squares[at])
+        weight[at] += np.diff(np.append(first, len(order)))
+
+    def prepare(self) -> None:
+        """Running totals of the word counts, to draw noise words inside a class."""
+        self._total = np.concatenate(([0], np.cumsum(self.known.counts[:self.known.frequent])))
+
+    def log_probabilities(self, two: np.ndarray, one: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """log10 P(unit | two words before), by matrix products over whole classes."""
+        known, found = self.known, np.zeros(len(units))
+        own = known.classes(units)
+        order = np.argsort(own, kind="stable")
+        bounds = np.searchsorted(own[order], np.arange(2 * known.side + 1))
+        classes, words = self.vectors[self.class_row:self.word_row], self.vectors[self.word_row:]
+        for kind in range(2 * known.side):
+            for a in range(bounds[kind], bounds[kind + 1], 1 << 14):
+                at = order[a:min(a + (1 << 14), bounds[kind + 1])]
+                context = self.predicted(two[at], one[at])
+                found[at] = _log_share(context @ classes.T, np.full(len(at), kind))
+                if kind < known.side:
+                    inside = words[kind * known.side:(kind + 1) * known.side]
+                    found[at] += _log_share(context @ inside.T, units[at] - kind * known.side)
+        return found / math.log(10)
+
+
+def _log_share(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return (logits / np.log(10)).ravel()
+    own = logits[np.arange(len(at)), at].astype(np.float64)
+    return own - np.log(np.exp(logits).sum(axis=1, dtype=np.float64))
 
 
-def _scored(classes: Classes, table: np.ndarray, total: int, kinds: int):
-    """Score the texts of a slice once the counts of its words have arrived."""
-    end = int(classes.of(np.array([int(END)]), np.zeros(1, int))[0])
-
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        word, first = np.unique(known.column("word").to_numpy(), return_index=True)
-        n = known.column("n").to_numpy()[first]
-        found = []
-        for row in texts.to_pylist():
-            words, sizes = np.array(row["words"]), np.array(row["sizes"])
-            count = n[np.searchsorted(word, words)]
-            kind = classes.of(words, np.array(row["endings"]))
-            tokens = _decoded(row)
-            starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-            sums = [np.add.reduceat(x, starts) for x in (
-                (count > 0)[tokens].astype(np.int64), np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))[tokens],
-                table[_contexts(kind[tokens], sizes, end)] + classes.within(kind, count)[tokens])]
-            found.append(pd.DataFrame({"id": row["ids"], "n_tokens": sizes, "n_known": sums[0],
-                                       "base_score": sums[1], "score": sums[2]}))
-        frame = pd.concat(found) if found else pd.DataFrame(
-            {c: pd.Series(dtype="float64") for c in ("id", "n_tokens", "n_known", "base_score", "score")})
-        return pa.Table.from_pandas(frame.assign(
-            held_out=[held_out(int(i)) for i in frame["id"]], train_tokens=total), preserve_index=False).select(
-            ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]).cast(_SCORES)
-    return score
+def _values(batch: pa.RecordBatch | pa.Table, column: str, row: int) -> np.ndarray:
+    return batch.column(column)[row].values.to_numpy(zero_copy_only=False)
+
+
+def _tokens(batch: pa.RecordBatch | pa.Table, row: int, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(batch.column("tokens")[row].as_buffer(), 4 * n, "zstd", asbytes=True), "<u4")
+
 
+def _learned(weight: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([weight.astype("<f4").tobytes()], pa.binary()),
+                                       pa.array([change.astype("<f2").tobytes()], pa.binary())],
+                                      names=["weight", "change"])
 
-_SCORES = pa.schema([("id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+
+def _trained(model: Model, part: int):
+    """Learn from one of ``ROUNDS`` parts of the tokens in each slice; gives the change of each vector."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = model.vectors.copy()
+        model.prepare()
+        squares = np.full(before.shape, 1.0, np.float32)
+        weight = np.zeros(len(before))
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, sizes = _values(batch, "ids", row), _values(batch, "sizes", row)
+                kinds = model.known.units(_values(batch, "words", row), _values(batch, "endings", row))
+                units = kinds[_tokens(batch, row, int(sizes.sum()))]
+                two, one = model.contexts(units, sizes)
+                draw = np.random.default_rng(int(ids[0]) % (1 << 32))
+                mine = draw.permutation(np.flatnonzero(np.repeat([not held_out(i) for i in ids.tolist()], sizes)))[part::ROUNDS]
+                steps = -(-len(mine) // EXAMPLES)
+                for _ in range(-(-LEAST_STEPS // steps) if steps else 0):
+                    for at in np.array_split(mine, steps):
+                        model.learn(two[at], one[at], units[at], squares, weight, draw, 0.1 / (part + 1))
+        if weight.any():
+            yield _learned(weight, model.vectors - before)
+    return train
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average changes, each vector's by how often a task met it, with one sum in memory."""
+    weight = total = None
+    for batch in batches:
+        for row in range(batch.num_rows):
+            n = np.frombuffer(batch.column("weight")[row].as_buffer(), "<f4").astype(np.float64)
+            change = np.frombuffer(batch.column("change")[row].as_buffer(), "<f2").reshape(-1, WIDTH) * n[:, None]
+            weight, total = (n, change) if weight is None else (weight + n, total + change)
+    if weight is not None:
+        yield _learned(weight, total / np.maximum(weight, 1)[:, None])
+
+
+def train(numbered: DataFrame, known: Vocabulary) -> Model:
+    """Fit the model to all training texts; each token is an example at least once."""
+    model = Model(known)
+    tasks = -(-numbered.count() // SLICES_A_TASK)
+    for part in range(ROUNDS if tasks else 0):
+        learned = numbered.select("ids", "sizes", "tokens", "words", "endings").coalesce(tasks).mapInArrow(
+            _trained(model, part), _LEARNED_SCHEMA)
+        halfway = learned.repartition(math.isqrt(tasks)).mapInArrow(_merged, _LEARNED_SCHEMA)
+        change = halfway.coalesce(1).mapInArrow(_merged, _LEARNED_SCHEMA).first()
+        if change:
+            model.vectors += np.frombuffer(change["change"], "<f2").reshape(-1, WIDTH)
+    return model
+
+
+def _scored(model: Model, total: int, kinds: int):
+    """Score the texts of a slice once the counts of its words have arrived."""
+    known = model.known
+
+    def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        ids, sizes = _values(texts, "ids", 0), _values(texts, "sizes", 0)
+        words = _values(texts, "words", 0)
+        count = np.zeros(len(words))
+        count[replies.column("at").to_numpy()] = replies.column("n").to_numpy()
+        unit = known.units(words, _values(texts, "endings", 0))
+        share = np.where(unit < known.frequent, 0.0, np.log10(
+            (count + 0.5) / (known.counts[unit] + 0.5 * (known.kinds[unit] + 1))))
+        tokens = _tokens(texts, 0, int(sizes.sum()))
+        starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+        units = unit[tokens]
+        base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
+        sums = [np.add.reduceat(x, starts) for x in (
+            (count > 0)[tokens].astype(np.int64), base[tokens],
+            model.log_probabilities(*model.contexts(units, sizes), units) + share[tokens])]
+        return pa.table({"id": ids, "held_out": [held_out(i) for i in ids.tolist()], "n_tokens": sizes.astype(np.int64),
+                         "n_known": sums[0], "train_tokens": np.full(len(ids), total), "base_score": sums[1],
+                         "score": sums[2]})
+    return score
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
@@ -214,25 +333,16 @@ def score_documents(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text")).where("id is not null")
-    numbered = write_table(spark, texts.mapInArrow(_numbered, _SLICE_SCHEMA), "numbered_texts")
-    listed = numbered.select("slice", F.explode(F.arrays_zip("words", "endings", "counts")).alias("w")).select(
-        "slice", F.col("w.words").alias("word"), F.col("w.endings").alias("ending"), F.col("w.counts").alias("n"))
+    numbered = write_table(spark, texts.mapInArrow(_numbered, _SLICE_SCHEMA).withColumn(
+        "slice", F.monotonically_increasing_id()), "numbered_texts")
+    listed = numbered.select("slice", F.posexplode(F.arrays_zip("words", "endings", "counts")).alias("at", "w")).select(
+        "slice", "at", F.col("w.words").alias("word"), F.col("w.endings").alias("ending"), F.col("w.counts").alias("n"))
     counts = write_table(spark, listed.groupBy("word").agg(
         F.first("ending").alias("ending"), F.sum("n").alias("n")), "word_counts")
     seen = counts.where("n > 0")
     total, kinds = (int(x or 0) for x in seen.agg(F.sum("n"), F.count("*")).first())
-    top = [r["word"] for r in seen.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    rest = seen.where(~F.col("word").isin(top) if top else F.lit(True)).groupBy("ending").agg(
-        F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas().sort_values(["n", "ending"], ascending=False)
-    classes = Classes(np.array(top, np.int64), rest["ending"].to_numpy()[:ENDINGS], np.zeros(CLASSES), np.zeros(CLASSES))
-    place = np.minimum(np.arange(len(rest)), ENDINGS) + FREQUENT
-    classes.tokens = np.bincount(place, rest["n"], CLASSES)
-    classes.kinds = np.bincount(place, rest["kinds"], CLASSES)
-    cells = numbered.select("ids", "sizes", "tokens", "words", "endings").mapInArrow(
-        _counted(classes), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
-    table = train(cells["cell"].to_numpy(), cells["n"].to_numpy())
-    replies = listed.select(F.col("slice").alias("asked"), "word").join(counts.select("word", "n"), "word")
-    scored = numbered.groupBy("slice").cogroup(replies.groupBy("asked")).applyInArrow(
-        _scored(classes, table, total, kinds),
-        "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return scored.withColumnRenamed("id", id_column)
+    model = train(numbered, vocabulary(seen, total))
+    replies = listed.select(F.col("slice").alias("asked"), "at", "word").join(seen.select("word", "n"), "word").drop("word")
+    asked = numbered.select("slice", "ids", "sizes", "tokens", "words", "endings")
+    return asked.groupBy("slice").cogroup(replies.groupBy("asked")).applyInArrow(
+        _scored(model, total, kinds), _SCORE_SCHEMA).withColumnRenamed("id", id_column)

@@ -3,15 +3,18 @@
 import hashlib
 import io
 import itertools
+import math
 import os
 import random
 import zipfile
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from corpus_pipeline import balance_sources
-from grantlens.llm.language_model import score_documents
+from grantlens.llm.language_model import Model, Vocabulary, score_documents
 from grantlens.llm.mixing import mix_sources
 from grantlens.llm.near_duplicates import near_duplicate_groups, super_min_hash
 from grantlens.llm.nearest import nearest_vectors
@@ -179,6 +182,31 @@ def test_language_model_beats_word_counts(spark):
     assert test.score.sum() > 0.9 * test.base_score.sum() and (got.n_known == got.n_tokens).all()
 
 
+def test_language_model_counts_match_brute_force(spark, docs):
+    got = {r.doc_id: r for r in score_documents(spark, docs).collect()}
+    texts = {i: [*(w.lower() for w in words_of(t)), None] for i, t in enumerate(made_up_texts())}
+    seen = Counter(w for i, t in texts.items() if zlib.crc32(str(i).encode()) % 5 != 1 for w in t)
+    total = sum(seen.values())
+    assert len(got) == len(texts)
+    for i, tokens in texts.items():
+        base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in tokens)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (
+            len(tokens), sum(w in seen for w in tokens), total)
+        assert got[i].base_score == pytest.approx(base) and got[i].score < 0
+
+
+def test_language_model_is_normalised():
+    draw = np.random.default_rng(2)
+    counts = np.concatenate((draw.integers(1, 50, 14), [0, 0], [7, 3, 0, 2]))
+    known = Vocabulary(4, np.arange(14), np.arange(14), np.arange(3), counts, np.ones(20))
+    model = Model(known)
+    model.vectors[:, 1:] *= 20
+    units = np.arange(20)
+    for two, one in ((0, 3), (20, 20), (17, 5)):
+        found = model.log_probabilities(np.full(20, two), np.full(20, one + model.start + 1), units)
+        assert (10 ** found).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_packing_loses_nothing(spark, docs):
     rows = pack_documents(spark, docs, os.environ["TOKENIZER_DIR"], capacity=256).collect()
     places: dict[int, list] = {}
