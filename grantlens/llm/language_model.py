@@ -26,8 +26,12 @@ from pyspark.sql import functions as F
 from grantlens.llm.words import slices, split_words
 from grantlens.plans.common import write_table
 
-#: Length of the vectors, examples in a step, and noise words for each example.
-WIDTH, EXAMPLES, NOISE = 16, 1024, 5
+#: Length of the vectors, and examples in a step.
+WIDTH, EXAMPLES = 16, 1024
+#: Noise words for each example, and noise classes for all examples of a step.
+NOISE, CLASS_NOISE = 3, 32
+#: Tokens scored in one matrix product.
+CHUNK = 1 << 11
 #: How often tasks average their vectors, and the least steps on a slice in between; short slices are repeated.
 ROUNDS, LEAST_STEPS = 3, 400
 #: Most classes of frequent words, each of as many words: bounds the vectors every task holds.
@@ -171,38 +175,47 @@ class Model:
 
     def learn(self, two: np.ndarray, one: np.ndarray, units: np.ndarray, squares: np.ndarray,
               weight: np.ndarray, draw: np.random.Generator, rate: float) -> None:
-        """One step: tell the tokens' true classes and words from ones drawn by frequency."""
-        known, n = self.known, len(units)
-        own = known.classes(units)
-        classes = np.column_stack((own, draw.choice(2 * known.side, (n, NOISE), p=self.class_share)))
-        frequent = units < known.frequent
-        inside = np.where(frequent, own, 0)
-        low, high = self._total[inside * known.side], self._total[(inside + 1) * known.side]
-        drawn = np.searchsorted(self._total, low[:, None] + draw.random((n, NOISE)) * (high - low)[:, None], "right") - 1
-        first = (inside * known.side)[:, None]
-        words = np.column_stack((np.where(frequent, units, 0), np.clip(drawn, first, first + known.side - 1)))
-        rows = np.concatenate((classes + self.class_row, words + self.word_row), axis=1)
-        expected = np.log(NOISE * np.concatenate((self.class_share[classes], self.word_share[words]), axis=1) + 1e-30)
-        context, chosen = self.predicted(two, one), self.vectors[rows]
-        score = (chosen @ context[:, :, None])[:, :, 0] - expected
-        error = (-1 / (1 + np.exp(-np.clip(score, -30, 30)))).astype(np.float32)
-        error[:, [0, NOISE + 1]] += 1
-        error[:, NOISE + 1:] *= frequent[:, None]
-        back = (error[:, None, :] @ chosen)[:, 0]
+        """One step: tell the tokens' true classes and words from ones drawn by frequency.
+
+        All examples share the drawn classes; words are drawn for each, from its own class.
+        """
+        known, context = self.known, self.predicted(two, one)
+        own = known.classes(units) + self.class_row
+        drawn = np.searchsorted(self.class_total, draw.random(CLASS_NOISE), "right") + self.class_row
+        true, false = self.vectors[own], self.vectors[drawn]
+        missed = 1 - _chance(np.einsum("nd,nd->n", context, true) - self.expected[own - self.class_row])
+        fooled = -_chance(context @ false.T - self.expected[drawn - self.class_row])
+        back = missed[:, None] * true + fooled @ false
+
+        frequent = np.flatnonzero(units < known.frequent)
+        words, inside = units[frequent], context[frequent]
+        first = words // known.side * known.side
+        low, high = self.word_total[first], self.word_total[first + known.side]
+        noise = np.searchsorted(self.word_total, low + draw.random((NOISE, len(words))) * (high - low), "right") - 1
+        rows = np.concatenate((words[None], np.clip(noise, first, first + known.side - 1))) + self.word_row
+        chosen = self.vectors[rows]
+        error = -_chance(np.einsum("knd,nd->kn", chosen, inside) - self.expected[rows - self.class_row])
+        error[0] += 1
+        back[frequent] += np.einsum("kn,knd->nd", error, chosen)
         back[:, 0] = 0
-        at = np.concatenate((two, one, rows.ravel()))
-        steps = np.concatenate((back, back, (error[:, :, None] * context[:, None, :]).reshape(-1, WIDTH)))
-        order = np.argsort(at, kind="stable")
-        at = at[order]
-        first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-        step, at = np.add.reduceat(steps[order], first, axis=0), at[first]
-        squares[at] += step * step
-        self.vectors[at] += rate * step / np.sqrt(squares[at])
-        weight[at] += np.diff(np.append(first, len(order)))
+
+        at = np.concatenate((two, one, own, drawn, rows.ravel()))
+        steps = np.concatenate((back, back, missed[:, None] * context, fooled.T @ context,
+                                (error[:, :, None] * inside).reshape(-1, WIDTH)))
+        at, place, met = np.unique(at, return_inverse=True, return_counts=True)
+        cells = place[:, None] * WIDTH + np.arange(WIDTH)
+        step = np.bincount(cells.ravel(), steps.ravel()).reshape(-1, WIDTH).astype(np.float32)
+        seen = squares.take(at, axis=0) + step * step
+        squares[at] = seen
+        self.vectors[at] += np.float32(rate) * step / np.sqrt(seen)
+        weight[at] += met
 
     def prepare(self) -> None:
-        """Running totals of the word counts, to draw noise words inside a class."""
-        self._total = np.concatenate(([0], np.cumsum(self.known.counts[:self.known.frequent])))
+        """Tables to draw classes and words from, and how often noise is expected to hit each."""
+        self.class_total = np.cumsum(self.class_share)[:-1]
+        self.word_total = np.concatenate(([0], np.cumsum(self.known.counts[:self.known.frequent])))
+        self.expected = np.log(np.concatenate((CLASS_NOISE * self.class_share, NOISE * self.word_share)) + 1e-30).astype(
+            np.float32)
 
     def log_probabilities(self, two: np.ndarray, one: np.ndarray, units: np.ndarray) -> np.ndarray:
         """log10 P(unit | two words before), by matrix products over whole classes."""
@@ -212,8 +225,8 @@ class Model:
         bounds = np.searchsorted(own[order], np.arange(2 * known.side + 1))
         classes, words = self.vectors[self.class_row:self.word_row], self.vectors[self.word_row:]
         for kind in range(2 * known.side):
-            for a in range(bounds[kind], bounds[kind + 1], 1 << 14):
-                at = order[a:min(a + (1 << 14), bounds[kind + 1])]
+            for a in range(bounds[kind], bounds[kind + 1], CHUNK):
+                at = order[a:min(a + CHUNK, bounds[kind + 1])]
                 context = self.predicted(two[at], one[at])
                 found[at] = _log_share(context @ classes.T, np.full(len(at), kind))
                 if kind < known.side:
@@ -222,10 +235,14 @@ class Model:
         return found / math.log(10)
 
 
+def _chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+
+
 def _log_share(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
-    own = logits[np.arange(len(at)), at].astype(np.float64)
-    return own - np.log(np.exp(logits).sum(axis=1, dtype=np.float64))
+    own = logits[np.arange(len(at)), at]
+    return own - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
 
 
 def _values(batch: pa.RecordBatch | pa.Table, column: str, row: int) -> np.ndarray:
