@@ -165,16 +165,27 @@ def _places(bits: np.ndarray):
     return place
 
 
-def disclosing_terms(texts: DataFrame, near: DataFrame) -> DataFrame:
-    """Terms that give a value away, each with its strongest disclosure.
+def possible_terms(found: DataFrame) -> DataFrame:
+    """Terms that can give a value away, with the most documents in which they stand beside one.
 
-    ``near`` has a row (value, term) for every document in which both stand together.
+    ``found`` has ``near``, the distinct pairs (value, term) of each document.  At
+    least the documents in which a term stands beside any value hold it, so most
+    words are ruled out here, before the documents that hold a term are counted.
     """
-    met = near.groupBy("value", "term").count().groupBy("term").agg(F.max("count").alias("together"))
-    counts = texts.select("text").mapInArrow(_text_counts(term_filter(near.select("term"))), "term long, n long").groupBy(
+    met = (found.select(F.explode("near").alias("n")).groupBy("n.value", "n.term").count()
+           .groupBy("term").agg(F.max("count").alias("together")))
+    beside = found.select(F.explode(F.array_distinct("near.term")).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("beside"))
+    return met.join(beside, "term").where(F.col("together") / (F.col("beside") + 1) > GENERALISE).select(
+        "term", "together")
+
+
+def disclosing_terms(texts: DataFrame, possible: DataFrame) -> DataFrame:
+    """Those of the ``possible`` terms that give a value away, each with its strongest disclosure."""
+    counts = texts.select("text").mapInArrow(_text_counts(term_filter(possible)), "term long, n long").groupBy(
         "term").agg(F.sum("n").alias("n"))
-    return met.join(counts, "term").select("term", (F.col("together") / (F.col("n") + 1)).alias("disclosure")).where(
-        F.col("disclosure") > GENERALISE)
+    return possible.join(counts, "term").select(
+        "term", (F.col("together") / (F.col("n") + 1)).alias("disclosure")).where(F.col("disclosure") > GENERALISE)
 
 
 def _texts(id_column: Column, text_column: Column) -> list[Column]:
@@ -187,8 +198,8 @@ def _all_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     found = write_table(spark, texts.mapInArrow(
         _found, "id long, key long, spans array<struct<kind:string,start:int,stop:int>>, "
                 "near array<struct<value:long,term:long>>"), "personal_values")
-    terms = write_table(spark, disclosing_terms(texts, found.select(F.explode("near").alias("n")).select("n.*")),
-                        "disclosing_terms")
+    possible = write_table(spark, possible_terms(found), "possible_terms")
+    terms = write_table(spark, disclosing_terms(texts, possible), "disclosing_terms")
     marks = (texts.mapInArrow(_places(term_filter(terms)), "id long, key long, term long, start int, stop int")
              .join(terms, "term").groupBy("id", "key", "start", "stop").agg(F.max("disclosure").alias("d"))
              .groupBy("id", "key").agg(F.sort_array(F.collect_list(F.struct(

@@ -7,7 +7,8 @@ from collections import Counter
 
 import pytest
 
-from grantlens.llm.personal_data import GENERALISE, NEIGHBOURS, REMOVE, find_personal_data, hide_personal_data
+from grantlens.llm.personal_data import (GENERALISE, NEIGHBOURS, REMOVE, find_personal_data, hide_personal_data,
+                                          possible_terms)
 from grantlens.llm.queries import personal_data_report
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -92,3 +93,10 @@ def test_report_lists_and_hashes_the_values(spark, scratch):
     assert rows[1].base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and rows[1].spans.startswith(listed)
     assert (rows[1].n_email, rows[1].n_ip, rows[1].n_card, rows[1].n_phone) == (1, 1, 1, 1)
     assert rows[2].spans == "" and rows[2].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_only_terms_that_can_disclose_a_value_are_counted(spark):
+    # Made-up codes: term 1 meets value 10 in three documents, term 2 a new value in each, term 3 one value once.
+    near = [[(10, 1), (10 + i, 2)] + [(50, 3)] * (i == 0) for i in range(3)]
+    found = spark.createDataFrame([(n,) for n in near], "near array<struct<value:long,term:long>>")
+    assert [tuple(r) for r in possible_terms(found).collect()] == [(1, 3)]
