@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions.expressions import failed
+from grantlens.operators.spread import spread
 
 HOUR_MICROS = 3_600_000_000
 DEFAULT_BURST_MULTIPLE = 3
 DEFAULT_GAP_MINUTES = 30
+#: Slices of a session whose addresses are counted apart.
+ADDRESS_SLICES = 64
 
 
 def anomaly_bursts(anomalies: DataFrame, multiple: float = DEFAULT_BURST_MULTIPLE) -> DataFrame:
@@ -24,13 +27,16 @@ def anomaly_bursts(anomalies: DataFrame, multiple: float = DEFAULT_BURST_MULTIPL
     count at its own time and leaves it an hour later, in the next clock hour, which
     starts with all of this one.  So an actor with very many anomalies is
     spread over many tasks, and each task passes over its rows once.
+    ``anomalies`` is read several times, so it should be a stored table.
     """
     timed = anomalies.where(F.col("timestamp").isNotNull())
+    rows = anomalies.count()
     days = timed.groupBy("user_id", F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     medians = days.groupBy("user_id").agg(F.median("n").alias("daily_median"))
 
     at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("timestamp"))
-    moments = timed.groupBy("user_id", "timestamp").agg(F.count(F.lit(1)).alias("n")).withColumn("at", at)
+    moments = spread(timed, rows, "user_id", "timestamp").groupBy("user_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("n")).withColumn("at", at)
     hour = F.floor(F.col("at") / HOUR_MICROS)
     nothing = F.lit(None).cast("timestamp_ntz")
 
@@ -43,6 +49,7 @@ def anomaly_bursts(anomalies: DataFrame, multiple: float = DEFAULT_BURST_MULTIPL
         change(hour + 1, F.col("at") + HOUR_MICROS, -F.col("n"), nothing))))
     so_far = (Window.partitionBy("user_id", "hour").orderBy("at", F.col("t").isNotNull())
               .rowsBetween(Window.unboundedPreceding, 0))
+    changes = spread(changes, 3 * rows, "user_id", "hour")
     counts = changes.withColumn("within_hour", F.sum("change").over(so_far)).where(F.col("t").isNotNull())
     peaks = counts.groupBy("user_id").agg(
         F.max("within_hour").alias("peak"), F.min_by("t", F.struct(-F.col("within_hour"), F.col("t"))).alias("peak_time"))

@@ -44,7 +44,8 @@ def _account_grants(t: Tables) -> DataFrame:
 def anomaly_bursts(spark: SparkSession, base: str, multiple: float = REVIEW_BURST_MULTIPLE) -> DataFrame:
     """Actors whose anomalies within a sliding hour exceed a multiple of their daily median."""
     anomalies = _scored(Tables(spark, base)).where(F.col("anomaly_risk") >= au.DEFAULT_RISK_THRESHOLD)
-    return sq.anomaly_bursts(anomalies.select("user_id", "timestamp"), multiple)
+    found = write_table(spark, anomalies.select("user_id", "timestamp"), "anomaly_times")
+    return sq.anomaly_bursts(found, multiple)
 
 
 ANOMALY_BURSTS_SQL = SCORED_CTES + """,

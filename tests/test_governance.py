@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlens.functions.expressions import event_time
+from grantlens.operators import audit as au
 from grantlens.operators import sequences as sq
+from grantlens.operators import spread
 from grantlens.operators.accounts import new_accounts
 from grantlens.plans import account_jobs, audit_reports, authz_reports, governance_jobs, grant_reports
 from grantlens.plans.common import ordered_parts
@@ -164,3 +166,26 @@ def test_rightsizing_twice_removes_nothing_more(spark, small_dir, scratch):
     for name in ("staff_accounts", "role_perm_links", "perm_catalog", "audit_trail"):
         getattr(t, name).write.parquet(f"{scratch}/{name}.parquet")
     assert governance_jobs.apply_rightsizing(spark, scratch).where(F.col("outcome") != "kept").isEmpty()
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    rows = [(i % 500, f"u{i % 7}", t) for i, (_, t) in enumerate(made_up_times(3) * 2)]
+    events = spark.createDataFrame(rows, "id long, user_id string, timestamp timestamp_ntz")
+    distinct = au.distinct_events(events)
+    assert distinct.rdd.getNumPartitions() == len(rows) // 10 + 1
+    assert sorted(map(str, distinct.collect())) == sorted(map(str, events.distinct().collect()))
+
+
+def test_long_sessions_are_counted_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    start = datetime(2025, 10, 1)
+    # Made-up addresses and resources; some are missing.
+    rows = [(i, "hot", f"R{i % 3}" if i % 5 else None, f"ip{i % 90}" if i % 90 else None, i % 4 != 0,
+             start + timedelta(minutes=i), i % 2 == 0) for i in range(360)]
+    events = spark.createDataFrame(rows, "id long, user_id string, resource_type string, ip_address string, "
+                                         "allowed boolean, timestamp timestamp_ntz, anomaly boolean")
+    parts = ordered_parts(spark, events, ["user_id", "timestamp", "id"], "long_session_test", len(rows))
+    assert parts.select("part").distinct().count() > 20
+    assert [tuple(r) for r in sq.access_sessions(parts).collect()] == [
+        ("hot", start, start + timedelta(minutes=359), 360, 90, 180, 3, 89)]
