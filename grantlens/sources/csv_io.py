@@ -20,6 +20,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Also for writing: quoted line breaks keep readers from splitting a file, so files stay small.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "maxRecordsPerFile": "200000"}
 # On reading, only an unquoted empty field is null, so "" stays an empty string.
 _READ_OPTIONS = {"multiLine": "true", "nullValue": "\u0000"}
 
@@ -39,7 +41,7 @@ def scan_csv(spark: SparkSession, path: str, table: str | T.StructType) -> DataF
 
 def write_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as headered CSV (no index column) and return the rows read back."""
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    df.write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)
     return scan_csv(spark, path, df.schema)
 
 

@@ -102,3 +102,10 @@ def test_text_that_is_not_json_is_unparsed(spark):
     rows = [(1, "new_user", '{"role": "HR"}'), (2, "new_user", "{'role': 'HR'}"), (3, "new_user", '{"role": "HR"} x')]
     got = profiles.parse_profile_documents(spark.createDataFrame(rows, "request_id long, kind string, payload string"))
     assert {r.request_id: r.side for r in got.collect()} == {1: "new", 2: "unparsed", 3: "unparsed"}
+
+
+def test_csv_files_stay_small(spark, scratch):
+    rows = spark.range(0, 450_000, 1, 1).select(F.col("id").alias("user_id"), F.lit("a\nb").alias("note"))
+    back = csv_io.write_csv(spark, rows, f"{scratch}/many.csv")
+    assert len([f for f in os.listdir(f"{scratch}/many.csv") if f.endswith(".csv")]) == 3
+    assert back.count() == 450_000 and back.select("note").distinct().collect() == [("a\nb",)]
