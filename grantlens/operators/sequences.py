@@ -69,6 +69,8 @@ def access_sessions(parts: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     over the parts before it, so an actor with a large share of all
     events is never ordered in one task.
     """
+    rows = parts.count()
+    parts = spread(parts, rows, "part")
     # One row per part: its last event, and how many sessions begin in it.
     edges = parts.groupBy("part").agg(F.max(F.struct("user_id", "timestamp")).alias("last"))
     edges = edges.select("part", F.lag("last").over(Window.orderBy("part")).alias("before_part"))
@@ -82,9 +84,21 @@ def access_sessions(parts: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
         "part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)).alias("earlier"))
     number = F.col("earlier") + F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return (marked.join(F.broadcast(starts), "part").withColumn("session", number)
-            .groupBy("user_id", "session").agg(
-                F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-                F.count(F.lit(1)).alias("events"), F.count_if(failed("allowed")).alias("denied"),
-                F.count_if("anomaly").alias("anomalies"), F.count_distinct("resource_type").alias("resource_types"),
-                F.count_distinct("ip_address").alias("addresses")).drop("session"))
+    numbered = marked.join(F.broadcast(starts), "part").withColumn("session", number).withColumn(
+        "slice", F.pmod(F.xxhash64("ip_address"), F.lit(ADDRESS_SLICES)))
+
+    # Each address of a session is in one slice, so very long sessions are counted in many tasks.
+    span = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            *[F.sum(c).alias(c) for c in ("events", "denied", "anomalies")]]
+    types = F.array_distinct(F.flatten(F.collect_set("types"))).alias("types")
+    by_address = spread(numbered, rows, "user_id", "session", "slice").groupBy(
+        "user_id", "session", "slice", "ip_address").agg(
+            F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+            F.count(F.lit(1)).alias("events"), F.count_if(failed("allowed")).alias("denied"),
+            F.count_if("anomaly").alias("anomalies"), F.collect_set("resource_type").alias("types"))
+    by_slice = by_address.groupBy("user_id", "session", "slice").agg(
+        *span, types, F.count("ip_address").alias("addresses"))
+    return (spread(by_slice, rows, "user_id", "session").groupBy("user_id", "session")
+            .agg(*span, types, F.sum("addresses").alias("addresses"))
+            .select("user_id", "session_start", "session_end", "events", "denied", "anomalies",
+                    F.size("types").cast("long").alias("resource_types"), "addresses"))

@@ -62,10 +62,11 @@ WHERE p.peak > m.daily_median"""
 
 def access_sessions(spark: SparkSession, base: str, gap_minutes: int = sq.DEFAULT_GAP_MINUTES) -> DataFrame:
     """Each actor's accesses grouped into sessions; writes the session table."""
-    events = _scored(Tables(spark, base), "ip_address").where(F.col("timestamp").isNotNull()).select(
+    t = Tables(spark, base)
+    events = _scored(t, "ip_address").where(F.col("timestamp").isNotNull()).select(
         "id", "user_id", "resource_type", "ip_address", "allowed", "timestamp",
         (F.col("anomaly_risk") >= au.DEFAULT_RISK_THRESHOLD).alias("anomaly"))
-    parts = ordered_parts(spark, events, ["user_id", "timestamp", "id"], "events_by_actor")
+    parts = ordered_parts(spark, events, ["user_id", "timestamp", "id"], "events_by_actor", t.audit_trail.count())
     return write_table(spark, sq.access_sessions(parts, gap_minutes), "access_sessions")
 
 
