@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grantlens.functions.expressions import failed, label, succeeded
 from grantlens.operators import audit as au
 from grantlens.operators import authz as z
+from grantlens.operators.spread import spread
 from grantlens.sources.merge import table_exists
 from grantlens.sources.tables import SCHEMAS
 
@@ -26,7 +27,7 @@ def read_stream(spark: SparkSession, landing_dir: str, table: str,
 def append_new_by_key(spark: SparkSession, batch: DataFrame, target: str, key: str,
                       partition_by: str | None = None) -> None:
     """Append rows whose key the target does not hold (within their partition)."""
-    rows = batch.dropDuplicates([key])
+    rows = spread(batch, batch.count(), key).dropDuplicates([key])
     if table_exists(spark, target):
         stored_cols = [key] + ([partition_by] if partition_by else [])
         stored = spark.read.schema(rows.select(*stored_cols).schema).parquet(target).select(*stored_cols)
