@@ -3,33 +3,29 @@
 Profiles have seven categorical fields and a 0/1 licence flag.  The encoder
 is an MLlib pipeline (StringIndexer with an unseen/null bucket, one-hot
 encoding that drops exactly that bucket, vector assembly), fitted on the
-training accounts.  MLlib has no multi-label forest, so the model keeps one
-``RandomForestClassificationModel`` per label, matched to labels by name; a
-label that every or no training account holds is stored as a constant and
-no forest is fitted for it.  Forests are fitted concurrently from a small
-thread pool over one cached training table, so Spark overlaps their jobs.
-
-Training accounts that share an encoded profile are fitted as one weighted
-row per outcome, and scoring encodes the distinct profiles only (profiles
-repeat heavily), applies the forests in chunks and joins the scores back by
-profile.
+training accounts.  The model keeps one forest per label, matched to labels by
+name; a label that every or no training account holds is stored as a constant
+and no forest is fitted for it.  Spark tasks grow and apply the trees, which
+are rows of a table (see ``forests``): they never pass through the driver.
+
+Training accounts that share an encoded profile are fitted as one row with
+counts, and scoring applies the forests to distinct profiles only (profiles
+repeat heavily) and joins the scores back by profile.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.functions.expressions import hash_bucket
-from grantlens.operators.lookup import lookup_join
+from grantlens.operators import forests as fo
 
 #: Categorical profile fields, in feature order.
 CATEGORY_FIELDS = ("role", "department", "branch", "position", "employment_type", "license",
@@ -40,16 +36,6 @@ FEATURE_FIELDS = (*CATEGORY_FIELDS, NUMERIC_FIELD)
 DEFAULT_SEED = 42
 TEST_PERCENT = 20
 DEFAULT_TREES = 100
-#: MLlib's largest allowed depth; deep enough to act as no limit here.
-MAX_DEPTH = 30
-#: Forests applied together in one scoring projection.
-SCORE_CHUNK = 8
-#: Distinct profiles scored per task.
-PROFILES_PER_TASK = 20_000
-#: Memory for the per-level node statistics of a forest fit (fewer passes per level).
-FIT_MEMORY_MB = 1024
-#: Encoded features are 0 or 1, so one split decides each.
-FEATURE_VALUES = 2
 
 
 def split_train_test(accounts: DataFrame, seed: int = DEFAULT_SEED,
@@ -100,163 +86,115 @@ def encoded_long(encoder: PipelineModel, profiles: DataFrame, key: str) -> DataF
             .select(key, names[F.col("i")].alias("feature"), "value"))
 
 
+def profile_codes(encoder: PipelineModel, profiles: DataFrame) -> DataFrame:
+    """Profiles with the numbers of their encoded features, one column (``CODES``) for each field."""
+    indexers = encoder.stages[:len(CATEGORY_FIELDS)]
+    features = sum(len(i.labels) for i in indexers) + 1
+    out, first = PipelineModel(indexers).transform(profiles), 0
+    for field_name, indexer, code in zip(CATEGORY_FIELDS, indexers, fo.CODES):
+        index = F.col(f"__i_{field_name}")
+        out = out.withColumn(code, F.when(index < len(indexer.labels), index + first).otherwise(features).cast("int"))
+        first += len(indexer.labels)
+    flag = F.when(F.col(NUMERIC_FIELD) != 0, features - 1).otherwise(features)
+    return out.withColumn(fo.CODES[-1], flag.cast("int")).drop(*[f"__i_{f}" for f in CATEGORY_FIELDS])
+
+
 @dataclass
 class PermissionRecommender:
     """Encoder, per-label forests and constants, matched by label name."""
 
     encoder: PipelineModel
     labels: list[str]
-    forests: dict[str, RandomForestClassificationModel] = field(default_factory=dict)
+    #: The forests' nodes; ``forests`` says which forest of the table is a label's.
+    nodes: DataFrame
+    num_trees: int = DEFAULT_TREES
+    forests: dict[str, int] = field(default_factory=dict)
     constants: dict[str, float] = field(default_factory=dict)
     stats: list[tuple[str, int, int, bool]] = field(default_factory=list)
 
     # -- persistence ---------------------------------------------------------
-    def save(self, path: str, parallelism: int = 16) -> None:
+    def save(self, path: str) -> None:
         """Save encoder, forests and the label manifest under one folder."""
-        spark = SparkSession.getActiveSession()
         self.encoder.write().overwrite().save(f"{path}/encoder")
-        entries, jobs = [], []
+        self.nodes.write.mode("overwrite").parquet(f"{path}/forests")
         counts = {lab: [n, positive] for lab, n, positive, _ in self.stats}
-        for i, lab in enumerate(self.labels):
-            entry = {"label": lab, "constant": self.constants.get(lab), "forest": None,
-                     "counts": counts.get(lab)}
-            if lab in self.forests:
-                entry["forest"] = f"forests/{i:05d}"
-                jobs.append((self.forests[lab], f"{path}/{entry['forest']}"))
-            entries.append(json.dumps(entry))
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(lambda job: job[0].write().overwrite().save(job[1]), jobs))
-        spark.createDataFrame([(e,) for e in entries], "entry string").coalesce(1) \
+        entries = [json.dumps({"label": lab, "constant": self.constants.get(lab), "forest": self.forests.get(lab),
+                               "trees": self.num_trees, "counts": counts.get(lab)}) for lab in self.labels]
+        self.nodes.sparkSession.createDataFrame([(e,) for e in entries], "entry string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/labels")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, parallelism: int = 16) -> "PermissionRecommender":
+    def load(cls, spark: SparkSession, path: str) -> "PermissionRecommender":
         encoder = PipelineModel.load(f"{path}/encoder")
         # The manifest is bounded metadata: one small line per label.
         entries = [json.loads(r["value"]) for r in spark.read.text(f"{path}/labels").collect()]
         entries.sort(key=lambda e: e["label"].encode("utf-8"))
-        model = cls(encoder=encoder, labels=[e["label"] for e in entries])
-        with_forest = [e for e in entries if e["forest"]]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            forests = list(pool.map(
-                lambda e: RandomForestClassificationModel.load(f"{path}/{e['forest']}"), with_forest))
-        for e, forest in zip(with_forest, forests):
-            model.forests[e["label"]] = forest
+        model = cls(encoder=encoder, labels=[e["label"] for e in entries],
+                    nodes=spark.read.schema(fo.NODE_SCHEMA).parquet(f"{path}/forests"))
         for e in entries:
-            if not e["forest"]:
+            model.num_trees = e["trees"]
+            if e["forest"] is None:
                 model.constants[e["label"]] = float(e["constant"])
+            else:
+                model.forests[e["label"]] = e["forest"]
             if e["counts"]:
-                model.stats.append((e["label"], *e["counts"], not e["forest"]))
+                model.stats.append((e["label"], *e["counts"], e["forest"] is None))
         return model
 
     # -- scoring -------------------------------------------------------------
     def score(self, profiles: DataFrame, key: str | list[str]) -> DataFrame:
         """(key..., label, confidence) for every profile row and every label."""
         keys = [key] if isinstance(key, str) else list(key)
-        distinct = profiles.select(*FEATURE_FIELDS).distinct()
-        enc = encode(self.encoder, distinct).checkpoint()
-        n_profiles = enc.count()
-        # Few distinct profiles need few tasks: each task applies whole forests.
-        wanted = max(1, n_profiles // PROFILES_PER_TASK + 1)
-        if enc.rdd.getNumPartitions() > wanted:
-            enc = enc.coalesce(wanted)
-        # Forests are applied in chunks: each chunk chains a few forests in one
-        # projection, so a task carries only that chunk's forests and the plan
-        # stays small; the chunks are then stacked.
-        chunks = []
-        for start in range(0, len(self.labels), SCORE_CHUNK):
-            part = enc
-            pairs = []
-            for i in range(start, min(start + SCORE_CHUNK, len(self.labels))):
-                lab = self.labels[i]
-                if lab in self.forests:
-                    m = self.forests[lab].copy()
-                    m.setProbabilityCol(f"__p{i}").setRawPredictionCol("").setPredictionCol("")
-                    m.setFeaturesCol("features")
-                    part = m.transform(part)
-                    p1 = vector_to_array(F.col(f"__p{i}"))[1]
-                else:
-                    p1 = F.lit(self.constants[lab])
-                pairs.append(F.struct(F.lit(lab).alias("label"), p1.cast("double").alias("confidence")))
-            chunks.append(part.select(*FEATURE_FIELDS, F.explode(F.array(*pairs)).alias("s"))
-                          .select(*FEATURE_FIELDS, "s.label", "s.confidence"))
-        per_profile = chunks[0]
-        for c in chunks[1:]:
-            per_profile = per_profile.union(c)
-        joined = lookup_join(profiles.select(*keys, *FEATURE_FIELDS), per_profile,
-                             list(FEATURE_FIELDS), how="inner", null_safe=True,
-                             known_rows=n_profiles * len(self.labels))
-        return joined.select(*keys, "label", F.col("confidence").cast("double").alias("confidence"))
+        coded = profile_codes(self.encoder, profiles).select(*keys, *fo.CODES)
+        distinct = coded.select(*fo.CODES).distinct().checkpoint()
+        result = F.struct("label", "confidence").alias("result")
+        constants = distinct.select(*fo.CODES, F.explode(F.array(*[
+            F.struct(F.lit(lab).alias("label"), F.lit(value).alias("confidence"))
+            for lab, value in self.constants.items()]).cast("array<struct<label:string,confidence:double>>")).alias("result"))
+        results = constants
+        if self.forests:
+            names = F.create_map(*[F.lit(x) for lab, i in self.forests.items() for x in (i, lab)])
+            voted = fo.apply_forests(self.nodes, distinct, distinct.count(), list(self.forests.values()), self.num_trees)
+            results = constants.unionByName(voted.withColumn("label", names[F.col("forest")]).select(*fo.CODES, result))
+        # One row per distinct profile carries all its results, so that the join stays as small as the profiles.
+        per_profile = results.groupBy(*fo.CODES).agg(F.collect_list("result").alias("results"))
+        return (coded.join(per_profile, list(fo.CODES)).select(*keys, F.explode("results").alias("result"))
+                .select(*keys, "result.label", "result.confidence"))
 
     def feature_importance(self) -> list[tuple[str, str, float]]:
+        """(label, feature, importance) for every fitted label and encoded feature."""
+        found = {(r["forest"], r["feature"]): r["importance"] for r in fo.importances(self.nodes).collect()}
         names = encoder_feature_names(self.encoder)
-        out = []
-        for lab in self.labels:
-            if lab in self.forests:
-                vec = self.forests[lab].featureImportances.toArray()
-                out += [(lab, n, float(v)) for n, v in zip(names, vec)]
-        return out
-
-
-def training_frame(encoded: DataFrame, label_sets: DataFrame, labels: list[str]) -> DataFrame:
-    """Encoded profiles (``features``) with one 0/1 double column per label (``__y<i>``)."""
-    joined = encoded.join(label_sets, "user_id", "left").withColumn(
-        "labels", F.coalesce("labels", F.array().cast("array<string>")))
-    return joined.select("features", *[
-        F.array_contains("labels", F.lit(lab)).cast("double").alias(f"__y{i}")
-        for i, lab in enumerate(labels)])
+        return [(lab, name, found.get((self.forests[lab], i), 0.0))
+                for lab in self.labels if lab in self.forests for i, name in enumerate(names)]
 
 
 def fit_recommender(train_profiles: DataFrame, label_sets: DataFrame, labels: list[str],
-                    num_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
-                    parallelism: int = 16) -> PermissionRecommender:
+                    num_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, parallelism: int = 4,
+                    max_profiles: int = fo.MAX_PROFILES) -> PermissionRecommender:
     """Fit the encoder and one forest per non-constant label on the training profiles.
 
-    Training accounts with the same encoded profile are fitted as one weighted
-    row per outcome (holders and non-holders of the label), so each forest
-    sees one row per distinct (profile, outcome) instead of one per account.
+    Training accounts are first counted by profile and label set, so that later
+    steps read one row for each of these instead of one per account.  Where there
+    are more than ``max_profiles`` distinct profiles, ``parallelism`` forests grow at a time.
     """
-    encoder = build_encoder().fit(train_profiles)
-    table = training_frame(encode(encoder, train_profiles), label_sets, labels)
-    ys = [f"__y{i}" for i in range(len(labels))]
-    grouped = (table.groupBy(vector_to_array("features").alias("f"))
-               .agg(F.count(F.lit(1)).cast("double").alias("n"),
-                    *[F.sum(y).alias(y) for y in ys]))
-    grouped = grouped.select(array_to_vector("f").alias("features"), "n", *ys).cache()
-    n_profiles = grouped.count()
-    wanted = max(1, n_profiles // PROFILES_PER_TASK + 1)
-    if grouped.rdd.getNumPartitions() > wanted:
-        grouped = grouped.coalesce(wanted)
-    sums = grouped.agg(F.sum("n").alias("n"), *[F.sum(y).alias(y) for y in ys]).first()
-    n = int(sums["n"] or 0)
-    model = PermissionRecommender(encoder=encoder, labels=list(labels))
-    to_fit = []
-    for i, lab in enumerate(labels):
-        pos = int(sums[ys[i]] or 0)
+    counted = (train_profiles.join(label_sets, "user_id", "left")
+               .withColumn("labels", F.coalesce("labels", F.array().cast("array<string>")))
+               .groupBy(*FEATURE_FIELDS, "labels").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    encoder = build_encoder().fit(counted.withColumn(NUMERIC_FIELD, F.col(NUMERIC_FIELD).cast("double")))
+    holders = [F.sum(F.when(F.array_contains("labels", F.lit(lab)), F.col("n")).otherwise(0)) for lab in labels]
+    grouped = (profile_codes(encoder, counted).groupBy(*fo.CODES)
+               .agg(F.sum("n").alias("n"), F.array(*holders).cast("array<long>").alias("held")).checkpoint())
+    sums = grouped.agg(F.count("n"), F.sum("n"), *[F.sum(F.col("held")[i]) for i in range(len(labels))]).first()
+    n_profiles, n, positives = sums[0], int(sums[1] or 0), [int(k or 0) for k in sums[2:]]
+    forests, constants, stats = {}, {}, []
+    for i, (lab, pos) in enumerate(zip(labels, positives)):
         constant = pos == 0 or pos == n
-        model.stats.append((lab, n, pos, constant))
+        stats.append((lab, n, pos, constant))
         if constant:
-            model.constants[lab] = 1.0 if (pos == n and n > 0) else 0.0
+            constants[lab] = 1.0 if (pos == n and n > 0) else 0.0
         else:
-            to_fit.append((i, lab))
-
-    def fit_one(item: tuple[int, str]) -> tuple[str, RandomForestClassificationModel]:
-        i, lab = item
-        k = F.col(ys[i])
-        rows = (grouped.select("features", F.explode(F.array(
-                    F.struct(F.lit(1.0).alias("y"), k.alias("w")),
-                    F.struct(F.lit(0.0).alias("y"), (F.col("n") - k).alias("w")))).alias("r"))
-                .where(F.col("r.w") > 0)
-                .select("features", F.col("r.y").alias("y"), F.col("r.w").alias("w")))
-        rf = RandomForestClassifier(featuresCol="features", labelCol="y", weightCol="w",
-                                    numTrees=num_trees, maxDepth=MAX_DEPTH,
-                                    featureSubsetStrategy="sqrt", seed=seed,
-                                    maxMemoryInMB=FIT_MEMORY_MB, maxBins=FEATURE_VALUES,
-                                    cacheNodeIds=True, checkpointInterval=-1)
-        return lab, rf.fit(rows)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for lab, forest in pool.map(fit_one, to_fit):
-            model.forests[lab] = forest
-    grouped.unpersist()
-    return model
+            forests[lab] = i
+    nodes = fo.grow_forests(grouped, n_profiles, list(forests.values()), len(encoder_feature_names(encoder)),
+                            num_trees, seed, parallelism, max_profiles)
+    return PermissionRecommender(encoder, list(labels), nodes, num_trees, forests, constants, stats)

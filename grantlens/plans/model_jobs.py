@@ -62,7 +62,7 @@ def training_data_version(spark: SparkSession, base: str) -> str:
 def saved_model_path(spark: SparkSession, base: str, num_trees: int = md.DEFAULT_TREES,
                      seed: int = md.DEFAULT_SEED) -> str | None:
     """Where the latest model fitted on the present tables of ``base`` is saved, if any is."""
-    saved = dataset_path(spark, "saved_recommenders", base)
+    saved = dataset_path(spark, "saved_forests", base)
     if not table_exists(spark, saved):
         return None
     return (spark.read.schema(SAVED_MODELS_SCHEMA).parquet(saved)
@@ -82,7 +82,7 @@ def save_model(spark: SparkSession, base: str, num_trees: int = md.DEFAULT_TREES
         (spark.range(1).select(F.lit(version).alias("version"), F.lit(num_trees).alias("num_trees"),
                                F.lit(seed).cast("long").alias("seed"), F.lit(path).alias("path"),
                                F.current_timestamp().alias("saved_at"))
-         .write.mode("append").parquet(dataset_path(spark, "saved_recommenders", base)))
+         .write.mode("append").parquet(dataset_path(spark, "saved_forests", base)))
     return model
 
 
@@ -107,13 +107,13 @@ _TEST_SCORES: dict[tuple, DataFrame] = {}
 
 
 def test_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Scores of the hold-out accounts, computed once per model and checkpointed."""
+    """Scores of the hold-out accounts, computed once per model and written."""
     key = (id(spark.sparkContext), base, training_data_version(spark, base))
     with _LOCK:
         cached = _TEST_SCORES.get(key)
     if cached is None:
         t = Tables(spark, base)
-        cached = fitted_model(spark, base).score(_test_profiles(t), "user_id").checkpoint()
+        cached = write_table(spark, fitted_model(spark, base).score(_test_profiles(t), "user_id"), "hold_out_scores")
         with _LOCK:
             _TEST_SCORES[key] = cached
     return cached

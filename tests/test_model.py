@@ -4,6 +4,11 @@ Forests here have few trees so the test stays quick; the checks are about
 the wrapper: label matching by name, constants, persistence and encoding.
 """
 
+import json
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +116,48 @@ def test_saved_model_is_found_until_the_tables_change(spark, odd_dir, scratch, d
     assert model_jobs.saved_model_path(spark, scratch) is None
     model_jobs.fitted_model(spark, scratch)
     assert len(fits) == 2
+
+
+def test_large_tables_split_the_tops_of_trees_first(spark, data, fitted):
+    profiles, sets, labels = data
+    large = md.fit_recommender(profiles, sets, labels, num_trees=5, max_profiles=3)
+    assert large.nodes.select(F.shiftright("node", 32).alias("branch")).distinct().count() > 1
+    sizes = [m.nodes.where("feature < 0").groupBy("forest", "tree").count().count() for m in (large, fitted)]
+    assert sizes == [15, 15]
+    # Every inner node's children are in the table.
+    inner = large.nodes.where("feature >= 0")
+    children = inner.select("forest", "tree", F.explode(F.array("no", "yes")).alias("node"))
+    assert children.join(large.nodes, ["forest", "tree", "node"], "left_anti").isEmpty()
+    picked = [sorted(tuple(r) for r in m.score(profiles, "user_id").where("confidence > 0.5").select("user_id", "label").collect())
+              for m in (large, fitted)]
+    assert picked[0] == picked[1]
+
+
+FIT_AND_SAVE = """
+import random, sys
+from pyspark.sql import functions as F
+from grantlens.operators import model as md
+from grantlens.session import build_session
+out = sys.argv[1]
+spark = build_session("local[4]", shuffle_partitions=4, **{
+    "spark.checkpoint.dir": f"{out}/kept", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"{out}/events",
+    "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false"})
+# Made-up accounts whose label is chance, so that trees grow large.
+draw = random.Random(1)
+rows = [(f"U{i}", *[f"{f}{draw.randrange(6)}" for f in md.CATEGORY_FIELDS], i % 2, ["A_read"] * draw.randrange(2))
+        for i in range(3000)]
+accounts = spark.createDataFrame(rows, "user_id string, " + ", ".join(f"{f} string" for f in md.CATEGORY_FIELDS)
+                                 + ", has_license_binary int, labels array<string>")
+model = md.fit_recommender(accounts.drop("labels"), accounts.select("user_id", "labels"), ["A_read"], num_trees=40)
+model.save(f"{out}/model")
+md.PermissionRecommender.load(spark, f"{out}/model").score(accounts, "user_id").write.parquet(f"{out}/scores")
+spark.stop()
+"""
+
+
+def test_trees_do_not_pass_through_the_driver(scratch):
+    Path(scratch, "events").mkdir()
+    subprocess.run([sys.executable, "-c", FIT_AND_SAVE, scratch], check=True, cwd=Path(__file__).parents[1])
+    events = [json.loads(line) for log in Path(scratch, "events").iterdir() for line in log.open()]
+    sent = sum(e["Task Metrics"]["Result Size"] for e in events if e["Event"] == "SparkListenerTaskEnd")
+    assert sent < 1_000_000
