@@ -90,13 +90,14 @@ def role_transfer_delta(transfers: DataFrame, role_labels: DataFrame) -> DataFra
     return both.select("request_id", F.col("label").alias("permission"), change.alias("change"))
 
 
-def grant_drift(scores: DataFrame, held: DataFrame, threshold: float = RECOMMEND_THRESHOLD) -> DataFrame:
+def grant_drift(scores: DataFrame, threshold: float = RECOMMEND_THRESHOLD) -> DataFrame:
     """Where held labels and recommendations differ: 'surplus' is only held, 'missing' only recommended.
 
-    ``scores`` has (user_id, label, confidence) for every label, ``held`` distinct (user_id, label).
+    ``scores`` has (user_id, labels, label, confidence) for every label; ``labels`` are
+    those that the account holds (null: none).  Each row is judged by itself, so only
+    the differences are shuffled, not a row per account and label.
     """
-    rows = scores.join(held.select("user_id", "label", F.lit(True).alias("held")), ["user_id", "label"], "left")
-    holds, advised = F.col("held").isNotNull(), F.col("confidence") >= threshold
-    return rows.where(holds != advised).select(
+    holds = F.coalesce(F.array_contains("labels", F.col("label")), F.lit(False))
+    return scores.where(holds != (F.col("confidence") >= threshold)).select(
         "user_id", "label", F.when(holds, "surplus").otherwise("missing").alias("change"),
         round_half_even("confidence").alias("confidence")).distinct()

@@ -297,6 +297,5 @@ def grant_drift_report(spark: SparkSession, base: str) -> DataFrame:
     Uses the saved model if it fits the present tables, else fits and saves one.
     """
     t = Tables(spark, base)
-    scores = save_model(spark, base).score(_profiles(t), "user_id")
-    held = g.held_labels(t.staff_accounts, t.role_perm_links, t.extra_grants, t.perm_catalog)
-    return rc.grant_drift(scores, held)
+    holders = _profiles(t).join(_label_sets(t), "user_id", "left")
+    return rc.grant_drift(save_model(spark, base).score(holders, ["user_id", "labels"]))

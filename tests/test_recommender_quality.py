@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlens.operators import grants as g
+from grantlens.operators import recommend as rc
 from grantlens.operators.accounts import users_with_role
 from grantlens.operators.model import CATEGORY_FIELDS
 from grantlens.plans import model_jobs
@@ -105,3 +106,16 @@ def test_grant_drift(spark, small_dir, tables):
     assert len(by_role & drift.keys()) <= 0.05 * len(by_role)
     assert len(single & drift.keys()) >= 0.8 * len(single)
     assert sum(r.change == "missing" for r in drift.values()) <= 0.05 * len(held)
+
+
+def test_drift_is_judged_row_by_row(spark, capsys):
+    scores = spark.createDataFrame([
+        ("a", ["x", "y"], "x", 0.9), ("a", ["x", "y"], "y", 0.2), ("a", ["x", "y"], "z", 0.6),
+        ("b", None, "x", 0.7), ("b", None, "x", 0.7), ("b", None, "y", 0.1), (None, None, "z", 0.8),
+    ], "user_id string, labels array<string>, label string, confidence double")
+    drift = rc.grant_drift(scores)
+    assert sorted(map(tuple, drift.collect()), key=str) == sorted([
+        ("a", "y", "surplus", 0.2), ("a", "z", "missing", 0.6), ("b", "x", "missing", 0.7),
+        (None, "z", "missing", 0.8)], key=str)
+    drift.explain()
+    assert "Join" not in capsys.readouterr().out
